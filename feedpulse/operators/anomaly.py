@@ -133,7 +133,7 @@ def iqr_bands(series: DataFrame, a: float = 3.0, n: int = 5, keys: Sequence[str]
     smooth = w.rowsBetween(-2, 2 if centred else 0)
     out = out.withColumn("up", F.avg("_raw_up").over(smooth)).withColumn("low", F.avg("_raw_low").over(smooth))
     out = out.withColumn("is_anomaly", _outside(F.col("value"), F.col("low"), F.col("up")))
-    return out.drop("_raw_up", "_raw_low")
+    return out.select(*series.columns, "q25", "q75", "low", "up", "is_anomaly")
 
 
 def seasonal_bands(series: DataFrame, a: float = 3.0, n: int = 5, period: int = 96, keys: Sequence[str] = ("metric",)) -> DataFrame:

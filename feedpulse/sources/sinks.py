@@ -50,6 +50,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def stream_checkpoint(spark: SparkSession, name: str) -> str:
+    """A stable checkpoint folder for a named streaming query.
+
+    It lives under the configured ``spark.checkpoint.dir`` itself (not the
+    per-application folder Spark creates inside it), so a restarted
+    application resumes the query from its saved offsets and state.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/feedpulse-streams/{name}"
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder, cutting its lineage.
 
