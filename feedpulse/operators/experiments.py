@@ -184,6 +184,56 @@ class GroupTooSmall(ValueError):
     """Raised when a group has fewer units than the requested sample size."""
 
 
+def dense_index(units: DataFrame, group: str = "exp_group", order: str = "user_id", partitions: int | None = None) -> DataFrame:
+    """Adds ``idx``: the 0-based rank of each row by ``order`` within its group.
+
+    Rows are range-partitioned by (group, order) and sorted within each
+    partition; each row's rank is its partition's offset within the group
+    plus its position there. No group is gathered into one task, and the
+    rank depends only on the data, not on how it was partitioned.
+    """
+    spark = units.sparkSession
+    parts = partitions or spark.sparkContext.defaultParallelism
+    ordered = units.repartitionByRange(parts, group, order).sortWithinPartitions(group, order)
+    positioned = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    counts = positioned.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    indexed = positioned.join(offsets.select(group, "_pid", "_offset", "_first"), [group, "_pid"])
+    idx = F.col("_offset") + F.col("_pos") - F.col("_first")
+    return indexed.withColumn("idx", idx).drop("_pid", "_pos", "_offset", "_first")
+
+
+def sample_indices(spark, sizes: dict, sample_size: int, replicates: int, seed: int, partitions: int | None = None) -> DataFrame:
+    """``(replicate, exp_group, idx)``: per replicate and group, ``sample_size``
+    distinct indices drawn uniformly from ``[0, size)`` without replacement.
+
+    Replicate ids are spread over the cluster and each task draws its
+    replicates with NumPy, seeded by ``(seed, replicate, group)``, so a draw
+    is the same on any layout and after any retry. Work and output grow with
+    ``replicates * sample_size``, not with the group sizes.
+    """
+    import numpy as np
+    import pandas as pd
+
+    parts = partitions or spark.sparkContext.defaultParallelism
+    groups = sorted(sizes)
+
+    def draw(batches):
+        for batch in batches:
+            frames = []
+            for r in batch["replicate"].to_numpy():
+                for g in groups:
+                    rng = np.random.default_rng([seed, int(r), int(g)])
+                    picked = rng.choice(sizes[g], size=sample_size, replace=False)
+                    frames.append(pd.DataFrame({"replicate": np.int32(r), "exp_group": np.int32(g), "idx": picked.astype("int64")}))
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+
+    reps = spark.range(replicates).select(F.col("id").cast("int").alias("replicate")).repartition(parts)
+    return reps.mapInPandas(draw, "replicate int, exp_group int, idx bigint")
+
+
 def aa_pvalues(
     units: DataFrame,
     control: int,
@@ -197,46 +247,27 @@ def aa_pvalues(
     """Welch tests on ``replicates`` independent samples of ``sample_size``
     units per group, drawn uniformly without replacement.
 
-    A unit's draw in replicate ``r`` is the rank of the hash of
-    ``(seed, r, group, user)``: the ``sample_size`` smallest hashes of a group
-    form a uniform random subset. Only units whose hash falls below a
-    threshold that keeps about ``k + 6 sqrt(k) + 10`` units per group reach
-    the ranking window; a (replicate, group) left with fewer than ``k``
-    candidates is ranked again over all of its units, so the sample is
-    always exact. Fails with :class:`GroupTooSmall` when a group has fewer
-    than ``sample_size`` units.
+    Units get a dense index per group (see :func:`dense_index`), which is
+    checkpointed so every replicate sees one fixed numbering; the drawn
+    indices (:func:`sample_indices`) are joined back to the units and each
+    replicate's two samples are tested. Fails with :class:`GroupTooSmall`
+    when a group has fewer than ``sample_size`` units.
     """
+    from feedpulse.sources.sinks import durable
+
     k = int(sample_size)
     pool = units.where(F.col("exp_group").isin(control, treatment)).select("exp_group", "user_id", F.col(metric).alias("_m"))
-    sizes = {r["exp_group"]: r["n"] for r in pool.groupBy("exp_group").agg(F.count(F.lit(1)).alias("n")).collect()}
+    indexed = durable(dense_index(pool, partitions=partitions))
+    # One row per group: the sizes decide the draws.
+    sizes = {r["exp_group"]: r["n"] for r in indexed.groupBy("exp_group").agg(F.count(F.lit(1)).alias("n")).collect()}
     for g in (control, treatment):
         if sizes.get(g, 0) < k:
             raise GroupTooSmall(f"group {g} has {sizes.get(g, 0)} units, fewer than the sample size {k}")
-    spark = units.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
-    # Keep a unit as a candidate when its 32-bit hash is below its group's cut.
-    cut = {g: min(2**32, math.ceil((k + 6 * math.sqrt(k) + 10) / n * 2**32)) for g, n in sizes.items()}
-    cut_col = F.when(F.col("exp_group") == control, F.lit(cut[control])).otherwise(F.lit(cut[treatment]))
-    draw_keys = (F.col("replicate"), F.col("exp_group"), F.col("user_id"))
-
-    reps = spark.range(replicates).select(F.col("id").cast("int").alias("replicate"))
-    replicate_ids = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    exploded = pool.repartition(parts).select("*", replicate_ids).withColumn("_h", R.hash32(seed, *draw_keys))
-    candidates = exploded.where(F.col("_h") < cut_col)
-
-    grid = reps.select("replicate", F.explode(F.array(F.lit(control), F.lit(treatment))).alias("exp_group"))
-    have = candidates.groupBy("replicate", "exp_group").agg(F.count(F.lit(1)).alias("_n"))
-    short = grid.join(have, ["replicate", "exp_group"], "left").where(F.coalesce(F.col("_n"), F.lit(0)) < k).select(
-        "replicate", "exp_group"
-    )
-    # ``short`` holds at most two rows per replicate, a bound set by the parameters.
-    kept = candidates.join(F.broadcast(short), ["replicate", "exp_group"], "left_anti")
-    redo = pool.join(F.broadcast(short), "exp_group").withColumn("_h", R.hash32(seed, *draw_keys))
-    ranked_pool = kept.select("replicate", "exp_group", "user_id", "_m", "_h").unionByName(
-        redo.select("replicate", "exp_group", "user_id", "_m", "_h")
-    )
-    order = Window.partitionBy("replicate", "exp_group").orderBy("_h", "user_id")
-    sample = ranked_pool.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
+    draws = sample_indices(units.sparkSession, {control: sizes[control], treatment: sizes[treatment]}, k, replicates, seed, partitions)
+    # The draw count is only known at run time (the planner would estimate it
+    # from the replicate ids), so the join is pinned to a shuffled hash join
+    # that builds on the unit side instead of broadcasting the draws.
+    sample = draws.join(indexed.hint("shuffle_hash"), ["exp_group", "idx"])
     tests = welch_test(sample, "_m", control, treatment, keys=["replicate"])
     return tests.select("replicate", "n1", "n2", "mean1", "mean2", "t", "df", "p_value")
 
