@@ -127,12 +127,21 @@ def group_ctr_by_os(spark: SparkSession, data_dir: str, experiment_id: int = AB_
 
 
 def user_ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User CTR histogram per group on bins shared by both groups."""
-    return histogram(user_ctr(spark, data_dir), "ctr", group="exp_group")
+    """User CTR histogram per group on bins shared by both groups.
 
+    The unit table is read several times (extent, quartiles, binning), so it
+    is checkpointed once instead of re-aggregating the feed scan each time.
+    """
+    return histogram(sinks.durable(user_ctr(spark, data_dir)), "ctr", group="exp_group")
 
-def _ab_metric_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    units, registry = _ab_units(spark, data_dir)
+
+def _ab_histograms(units: DataFrame, registry: DataFrame) -> DataFrame:
+    values = sinks.durable(_ab_values(units, registry))
+    return histogram(values, "value", scope=["experiment_id", "metric"], group="exp_group")
+
+
+def _ab_values(units: DataFrame, registry: DataFrame) -> DataFrame:
+    """Unit values of CTR and linearized likes per A/B experiment, in long form."""
     tagged = units.join(registry.select("experiment_id", "control_group"), "experiment_id")
     lin = X.linearize(tagged, F.col("control_group"), keys=["experiment_id"])
     return lin.select(
@@ -149,17 +158,17 @@ def _ab_metric_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of user CTR and linearized likes per A/B experiment and group."""
-    return histogram(_ab_metric_long(spark, data_dir), "value", scope=["experiment_id", "metric"], group="exp_group")
+    return _ab_histograms(*_ab_units(spark, data_dir))
 
 
 def pvalue_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
     """Forty-bin histogram of the A/A replicate p-values."""
-    return histogram(aa_pvalues(spark, data_dir), "p_value", bins=bins)
+    return histogram(sinks.durable(aa_pvalues(spark, data_dir)), "p_value", bins=bins)
 
 
 def bootstrap_ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of each group's bootstrap CTRs, each group on its own range."""
-    return histogram(poisson_bootstrap(spark, data_dir), "ctr", scope=["exp_group"])
+    return histogram(sinks.durable(poisson_bootstrap(spark, data_dir)), "ctr", scope=["exp_group"])
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -228,7 +237,7 @@ def linearized_likes_report(spark: SparkSession, data_dir: str, folder: str | No
     units, registry = _ab_units(spark, data_dir)
     units = sinks.durable(units)
     tests = _store(X.compare_metrics(units, registry), f"{folder}/tests")
-    _store(ab_metric_histograms(spark, data_dir), f"{folder}/histograms")
+    _store(_ab_histograms(units, registry), f"{folder}/histograms")
     wide = tests.groupBy("experiment_id", "control_group", "treatment_group").agg(
         F.max(F.when(F.col("metric") == "ctr", F.col("p_value"))).alias("p_ctr"),
         F.max(F.when(F.col("metric") == "linearized_likes", F.col("p_value"))).alias("p_linearized"),
