@@ -2,8 +2,8 @@
 
 Each job reads both logs as file streams with their declared schemas, runs
 until the available input is consumed, and returns what its sink table holds.
-Checkpoints are stable per input dataset, so running a job again resumes
-from its saved offsets and state instead of starting over.
+Each query's checkpoint sits next to its sink table, so running a job again
+resumes from its saved offsets and state instead of starting over.
 """
 
 from __future__ import annotations
@@ -15,10 +15,6 @@ from feedpulse.streaming import alerts as A
 from feedpulse.streaming import buckets as B
 
 
-def _name(spark: SparkSession, data_dir: str, job: str) -> str:
-    return f"{sinks.dataset_folder(spark, data_dir).rsplit('/', 1)[-1]}/{job}"
-
-
 def _streams(spark: SparkSession, data_dir: str, **options) -> tuple[DataFrame, DataFrame]:
     feed = tables.stream_feed(spark, tables.table_path(data_dir, "feed_actions"), **options)
     messages = tables.stream_messages(spark, tables.table_path(data_dir, "message_actions"), **options)
@@ -28,7 +24,7 @@ def _streams(spark: SparkSession, data_dir: str, **options) -> tuple[DataFrame,
 def stream_bucket_metrics(spark: SparkSession, data_dir: str, lateness: str = "0 seconds") -> DataFrame:
     """Closed 15-minute buckets of both logs, maintained by a stream."""
     table = f"{sinks.dataset_folder(spark, data_dir)}/stream_buckets"
-    query = B.run_bucket_stream(*_streams(spark, data_dir), table, sinks.stream_checkpoint(spark, _name(spark, data_dir, "stream_buckets")), lateness)
+    query = B.run_bucket_stream(*_streams(spark, data_dir), table, sinks.stream_checkpoint(table), lateness)
     query.awaitTermination()
     return B.read_buckets(spark, table)
 
@@ -39,7 +35,7 @@ def _alert_stream(spark: SparkSession, data_dir: str, job: str, lateness: str) -
         *_streams(spark, data_dir),
         bucket_table=f"{folder}/{job}_buckets",
         outbox=f"{folder}/{job}_outbox",
-        checkpoint=sinks.stream_checkpoint(spark, _name(spark, data_dir, job)),
+        checkpoint=sinks.stream_checkpoint(f"{folder}/{job}_outbox"),
         lateness=lateness,
     )
     query.awaitTermination()

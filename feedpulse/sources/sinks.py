@@ -50,15 +50,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    """A stable checkpoint folder for a named streaming query.
+def stream_checkpoint(sink: str) -> str:
+    """The checkpoint folder of the streaming query writing to ``sink``.
 
-    It lives under the configured ``spark.checkpoint.dir`` itself (not the
-    per-application folder Spark creates inside it), so a restarted
-    application resumes the query from its saved offsets and state.
+    It sits next to the sink table, so offsets, state and output are kept
+    (or removed) together: a restarted query resumes exactly where its
+    output stops.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/feedpulse-streams/{name}"
+    return f"{sink.rstrip('/')}_checkpoint"
 
 
 def durable(df: DataFrame) -> DataFrame:
