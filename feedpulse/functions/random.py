@@ -1,59 +1,18 @@
-"""Repeatable random draws as pure functions of the row's identity.
+"""Repeatable seeds for random draws.
 
 ``rand(seed)`` depends on how rows are partitioned, so a re-planned or
-retried task could draw differently. These draws hash ``(seed, keys...)``
-instead: the same seed and input give the same draws on any cluster layout,
-and a lost task recomputes exactly what it lost.
+retried task could draw differently. Draws here are seeded by a hash of
+``(seed, keys...)`` of the row they belong to: the same seed and input give
+the same draws on any cluster layout, and a lost task recomputes exactly
+what it lost.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TWO_32 = 2**32
-
-
-def hash32(seed: int, *keys: Column) -> Column:
-    """A uniform 32-bit unsigned integer (as bigint) per distinct ``(seed, keys)``."""
-    return F.xxhash64(F.lit(seed).cast("bigint"), *keys).bitwiseAND(F.lit(_TWO_32 - 1))
-
 
 def hash64(seed: int, *keys: Column) -> Column:
-    """A signed 64-bit hash of ``(seed, keys)``, for ordering rows at random."""
+    """A signed 64-bit hash of ``(seed, keys)``, used to seed a row's draws."""
     return F.xxhash64(F.lit(seed).cast("bigint"), *keys)
-
-
-def poisson_thresholds(mean: float = 1.0, resolution: int = _TWO_32) -> list[int]:
-    """Inverse-CDF cut points of a Poisson distribution on a ``resolution`` grid.
-
-    A uniform integer ``h`` in ``[0, resolution)`` maps to the number of cut
-    points at or below it, so the weight is ``j`` with probability
-    ``P(X = j)`` up to the grid's resolution. Cut points stop where the tail
-    falls below one grid step.
-    """
-    cuts = []
-    cdf = 0.0
-    term = math.exp(-mean)
-    j = 0
-    while True:
-        cdf += term
-        cut = math.floor(cdf * resolution)
-        if cut >= resolution:
-            break
-        cuts.append(cut)
-        j += 1
-        term *= mean / j
-        if term * resolution < 1:
-            break
-    return cuts
-
-
-def poisson_weight(h32: Column, mean: float = 1.0) -> Column:
-    """Poisson(``mean``) integer weight from a uniform 32-bit hash column."""
-    weight = F.lit(0)
-    for cut in poisson_thresholds(mean):
-        weight = weight + (h32 >= F.lit(cut)).cast("int")
-    return weight

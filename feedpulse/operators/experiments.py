@@ -295,18 +295,45 @@ def poisson_bootstrap(
 
     Each unit gets an independent Poisson(1) weight per replicate, shared by
     its likes and views; the replicate CTR is ``sum(w*likes) / sum(w*views)``.
-    Units are spread over ``partitions`` before the replicate explode, and
-    the weighted sums combine map-side, so the shuffle carries one partial
-    row per (group, replicate) per task.
+
+    Units with the same (group, likes, views) contribute ``(likes, views)``
+    times the sum of their weights, and a sum of ``m`` independent Poisson(1)
+    weights is Poisson(``m``). So the units are first counted per such class
+    (a map-side combined aggregate), and each class draws one Poisson(``m``)
+    weight per replicate: the replicate sums have exactly the distribution of
+    the per-unit bootstrap, while the work grows with the number of distinct
+    classes instead of the number of users. Each class draws its replicates
+    with NumPy from a generator seeded by ``seed`` and a hash of the class,
+    so draws do not depend on partitioning or retries; each task adds its
+    classes up per (group, replicate) before the shuffle.
     """
+    import numpy as np
+    import pandas as pd
+
     keys = list(keys)
     spark = units.sparkSession
     parts = partitions or spark.sparkContext.defaultParallelism
-    replicate_ids = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    exploded = units.select(*keys, "user_id", "likes", "views").repartition(parts).select("*", replicate_ids)
-    w = R.poisson_weight(R.hash32(seed, F.col("replicate"), *[F.col(c) for c in keys], F.col("user_id")))
-    weighted = exploded.withColumn("_w", w)
-    agg = weighted.groupBy(*keys, "replicate").agg(
-        F.sum(F.col("_w") * F.col("likes")).alias("_likes"), F.sum(F.col("_w") * F.col("views")).alias("_views")
-    )
+    classes = units.groupBy(*keys, "likes", "views").agg(F.count(F.lit(1)).alias("members"))
+    classes = classes.withColumn("class_seed", R.hash64(seed, *[F.col(c) for c in keys], F.col("likes"), F.col("views")))
+    key_types = {f.name: f.dataType.simpleString() for f in units.schema.fields if f.name in keys}
+    schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + ["replicate int", "_likes bigint", "_views bigint"])
+
+    def draw(batches):
+        totals: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            key_values = zip(*[batch[k].tolist() for k in keys])
+            columns = zip(key_values, batch["class_seed"].tolist(), batch["members"].tolist(), batch["likes"].tolist(), batch["views"].tolist())
+            for key, class_seed, members, like_count, view_count in columns:
+                rng = np.random.default_rng([seed, class_seed & 0xFFFFFFFF, (class_seed >> 32) & 0xFFFFFFFF])
+                w = rng.poisson(members, size=replicates).astype(np.int64)
+                likes, views = totals.setdefault(key, (np.zeros(replicates, np.int64), np.zeros(replicates, np.int64)))
+                likes += w * like_count
+                views += w * view_count
+        for key, (likes, views) in totals.items():
+            frame = {k: [v] * replicates for k, v in zip(keys, key)}
+            frame.update(replicate=np.arange(replicates, dtype=np.int32), _likes=likes, _views=views)
+            yield pd.DataFrame(frame)
+
+    partial = classes.repartition(parts).mapInPandas(draw, schema)
+    agg = partial.groupBy(*keys, "replicate").agg(F.sum("_likes").alias("_likes"), F.sum("_views").alias("_views"))
     return agg.select(*keys, "replicate", C.ratio("_likes", "_views").alias("ctr"))

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.functions import random as R
 from feedpulse.functions.stats import student_t_p_value
 from feedpulse.operators import experiments as X
 
@@ -51,10 +50,13 @@ def test_pooled_ctr_and_linearization(spark):
     assert [lin[i] for i in range(1, 7)] == pytest.approx([-0.2, 0.2, 0.0, 0.8, -0.5, 1.0])
 
 
-def test_poisson_weights_have_mean_and_variance_one(spark):
-    w = spark.range(200_000).select(R.poisson_weight(R.hash32(7, F.col("id"))).alias("w"))
-    mean, var = w.agg(F.avg("w"), F.var_pop("w")).first()
-    assert mean == pytest.approx(1.0, abs=0.01) and var == pytest.approx(1.0, abs=0.02)
+def test_bootstrap_of_identical_units_keeps_their_rate(spark):
+    # All units share (likes, views), so every replicate rate is 3 / 7.
+    rows = [(1, i, 3, 7) for i in range(50)] + [(2, 100 + i, 1, 0) for i in range(3)]
+    got = X.poisson_bootstrap(units(spark, rows), replicates=200, seed=2).collect()
+    assert {round(r.ctr, 12) for r in got if r.exp_group == 1} == {round(3 / 7, 12)}
+    assert all(r.ctr is None for r in got if r.exp_group == 2)
+    assert len(got) == 400
 
 
 def ks_statistic(a, b):
