@@ -107,10 +107,25 @@ def load_slices(spark: SparkSession, data_dir: str, days: list[dt.date], target:
     feed = tables.read_feed(spark, data_dir)
     messages = tables.read_messages(spark, data_dir)
     slices = sinks.durable(slices_for_days(feed, messages, days))
-    sinks.overwrite_partitions(slices, target, "event_date", days, DIMENSION_SLICES)
+    write_slices(slices, target, days)
     return slices
 
 
+def write_slices(slices: DataFrame, target: str, days: list[dt.date], mode: str = "overwrite_day") -> None:
+    """Store slices in the table at ``target`` (created if missing).
+
+    ``mode='overwrite_day'`` replaces the partitions of ``days`` (empty ones
+    for days without rows), so reruns are idempotent; ``mode='append'``
+    adds the rows and removes nothing.
+    """
+    if mode == "overwrite_day":
+        sinks.overwrite_partitions(slices, target, "event_date", days, DIMENSION_SLICES)
+    elif mode == "append":
+        sinks.append_rows(slices, target, "event_date", DIMENSION_SLICES)
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
+
+
 def daily_slices_load(
     spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, day: dt.date = DAY, target: str | None = None
 ) -> DataFrame:
@@ -136,7 +151,7 @@ def daily_slices_append(
     feed = tables.read_feed(spark, data_dir)
     messages = tables.read_messages(spark, data_dir)
     slices = sinks.durable(slices_for_days(feed, messages, [day]))
-    sinks.append_rows(slices, target, "event_date", DIMENSION_SLICES)
+    write_slices(slices, target, [day], mode="append")
     return slices
 
 
