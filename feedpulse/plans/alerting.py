@@ -121,6 +121,23 @@ def alert_backtest(
     return anomaly.judge(series, latest_only=False)
 
 
+def alert_digest(
+    spark: SparkSession, data_dir: str, start: dt.datetime = HISTORY_START, end: dt.datetime = HISTORY_END
+) -> DataFrame:
+    """How often each metric would have alerted, per UTC day and detector.
+
+    Built on the back-test of the whole history: one row per (date, metric,
+    detector) with at least one alert, with the number of alerting buckets
+    and the largest deviation. Used to tune the detector thresholds.
+    """
+    verdicts = alert_backtest(spark, data_dir, start, end)
+    return (
+        verdicts.groupBy(C.utc_date("ts").alias("date"), "metric", "detector")
+        .agg(F.count(F.lit(1)).alias("alerts"), F.max("deviation").alias("max_deviation"))
+        .select("date", "metric", "detector", "alerts", "max_deviation")
+    )
+
+
 def segment_bucket_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The alert run's metrics per operating system (rows with a known os)."""
     start, end = anomaly.alert_range(as_of)
