@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
 from feedpulse.functions import columns as C
 from feedpulse.operators import etl
@@ -159,6 +160,28 @@ def _days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+PROGRESS = StructType(
+    [StructField("run", StringType()), StructField("day", DateType()), StructField("complete", BooleanType())]
+)
+
+
+def _resume_point(spark: SparkSession, progress: str) -> tuple[str | None, set]:
+    """The unfinished backfill run recorded in ``progress`` and its loaded days.
+
+    A run appends one row per loaded day and a final ``complete`` row; only a
+    run without that row is resumed, so a finished backfill started again
+    rebuilds every day.
+    """
+    rows = sinks.read_table(spark, progress, PROGRESS)
+    latest = rows.agg(F.max("run").alias("run")).first()["run"]
+    if latest is None:
+        return None, set()
+    mine = rows.where(F.col("run") == latest)
+    if mine.where(F.col("complete")).limit(1).count():
+        return None, set()
+    return latest, {r["day"] for r in mine.where(F.col("day").isNotNull()).select("day").collect()}
+
+
 def daily_slices_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -170,27 +193,26 @@ def daily_slices_backfill(
     """Rebuild the slice table for every day from ``first`` to ``last``.
 
     Days are loaded in chunks of ``chunk_days``, each one scan and one
-    partition-replacing write. A progress table next to the slice table
-    records finished chunks, so a stopped backfill resumes after the last
-    finished chunk; since every write replaces whole days, rerunning a chunk
-    never doubles a day. Days outside the range are left alone.
+    partition-replacing write. A progress log next to the slice table records
+    each finished chunk and, at the end, the completion of the run; a run
+    stopped part-way is resumed after its last finished chunk by the next
+    start. Since every write replaces whole days, a chunk loaded twice never
+    doubles a day. Days outside the range are left alone.
     """
     first, last = C.as_date(first), C.as_date(last)
     target = target or slice_table(spark, data_dir, "dimension_slices_backfill")
     progress = f"{target}_progress/range={first.isoformat()}_{last.isoformat()}"
-    done = set()
-    try:
-        done = {r["day"] for r in spark.read.parquet(progress).select("day").collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
+    run, done = _resume_point(spark, progress)
+    if run is None:
+        run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     days = _days(first, last)
     for start in range(0, len(days), chunk_days):
         chunk = days[start : start + chunk_days]
         if set(chunk) <= done:
             continue
         load_slices(spark, data_dir, chunk, target)
-        spark.createDataFrame([(d,) for d in chunk], "day date").write.mode("append").parquet(progress)
+        spark.createDataFrame([(run, d, False) for d in chunk], PROGRESS).write.mode("append").parquet(progress)
+    spark.createDataFrame([(run, None, True)], PROGRESS).write.mode("append").parquet(progress)
     return sinks.read_table(spark, target, DIMENSION_SLICES).where(F.col("event_date").between(F.lit(first), F.lit(last)))
 
 

@@ -14,6 +14,11 @@ from feedpulse.sources import sinks, tables
 from feedpulse.streaming import alerts as A
 from feedpulse.streaming import buckets as B
 
+# Version of the stateful plan. Saved state only fits the plan that wrote it,
+# so a change to the streaming aggregation gets a new tag and with it a new
+# sink and checkpoint instead of resuming from incompatible state.
+PLAN_VERSION = "v1"
+
 
 def _streams(spark: SparkSession, data_dir: str, **options) -> tuple[DataFrame, DataFrame]:
     feed = tables.stream_feed(spark, tables.table_path(data_dir, "feed_actions"), **options)
@@ -23,7 +28,7 @@ def _streams(spark: SparkSession, data_dir: str, **options) -> tuple[DataFrame,
 
 def stream_bucket_metrics(spark: SparkSession, data_dir: str, lateness: str = "0 seconds") -> DataFrame:
     """Closed 15-minute buckets of both logs, maintained by a stream."""
-    table = f"{sinks.dataset_folder(spark, data_dir)}/stream_buckets"
+    table = f"{sinks.dataset_folder(spark, data_dir)}/stream_buckets_{PLAN_VERSION}"
     query = B.run_bucket_stream(*_streams(spark, data_dir), table, sinks.stream_checkpoint(table), lateness)
     query.awaitTermination()
     return B.read_buckets(spark, table)
@@ -31,6 +36,7 @@ def stream_bucket_metrics(spark: SparkSession, data_dir: str, lateness: str = "0
 
 def _alert_stream(spark: SparkSession, data_dir: str, job: str, lateness: str) -> DataFrame:
     folder = sinks.dataset_folder(spark, data_dir)
+    job = f"{job}_{PLAN_VERSION}"
     query = A.run_alert_stream(
         *_streams(spark, data_dir),
         bucket_table=f"{folder}/{job}_buckets",

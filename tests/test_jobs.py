@@ -52,14 +52,18 @@ def test_append_keeps_earlier_rows(spark, logs, scratch_dir):
 def test_backfill_resumes_without_doubling(spark, logs, scratch_dir):
     target = f"{scratch_dir}/backfill"
     first, last = dt.date(2022, 12, 5), dt.date(2022, 12, 9)
-    # A finished first chunk stands for a run stopped after it.
+    progress = f"{target}_progress/range={first}_{last}"
+    # A finished first chunk and no completion row stand for a run stopped after that chunk.
     daily.load_slices(spark, logs, [first, first + dt.timedelta(days=1)], target)
-    spark.createDataFrame([(first,), (first + dt.timedelta(days=1),)], "day date").write.parquet(
-        f"{target}_progress/range={first}_{last}"
-    )
+    spark.createDataFrame([("r1", first, False), ("r1", first + dt.timedelta(days=1), False)], daily.PROGRESS).write.parquet(progress)
     resumed = rows(daily.daily_slices_backfill(spark, logs, first, last, target=target, chunk_days=2))
+    log = spark.read.parquet(progress)
+    assert log.where("run = 'r1' AND complete").count() == 1 and log.where("run = 'r1' AND day = date'2022-12-05'").count() == 1
     fresh = rows(daily.daily_slices_backfill(spark, logs, first, last, target=f"{scratch_dir}/fresh", chunk_days=5))
     assert resumed == fresh and len(fresh) == 12
+    # A completed run started again rebuilds every day under a new run id.
+    again = rows(daily.daily_slices_backfill(spark, logs, first, last, target=target, chunk_days=2))
+    assert again == fresh and spark.read.parquet(progress).select("run").distinct().count() == 2
 
 
 def test_late_days_are_found_and_reloaded(spark, logs, scratch_dir):
