@@ -72,3 +72,48 @@ def test_all_bucket_verdicts_agree_with_the_latest_bucket_check(spark, sf001):
 def test_bootstrap_histogram_counts_every_replicate(spark, sf001):
     hist = experimenting.bootstrap_ctr_histogram(spark, sf001).groupBy("exp_group").agg(F.sum("count").alias("n")).collect()
     assert {r.exp_group: r.n for r in hist} == {1: 2000, 2: 2000}
+
+
+def ks_statistic(a, b):
+    import numpy as np
+
+    a, b = np.sort(a), np.sort(b)
+    grid = np.concatenate([a, b])
+    return np.max(np.abs(np.searchsorted(a, grid, side="right") / len(a) - np.searchsorted(b, grid, side="right") / len(b)))
+
+
+def test_aa_replicates_match_an_independent_resampling(spark, sf001):
+    import math
+
+    import numpy as np
+
+    from feedpulse.operators import experiments as X
+
+    units = experimenting.user_ctr(spark, sf001, groups=(2, 3))
+    got = X.aa_pvalues(units, 2, 3, sample_size=50, replicates=1500, seed=4).toPandas()
+    pdf = units.toPandas()
+    rng = np.random.default_rng(11)
+    ctr2 = pdf[pdf.exp_group == 2].ctr.to_numpy(dtype=float)
+    means = []
+    for _ in range(1500):
+        pick = rng.choice(len(ctr2), 50, replace=False)
+        means.append(np.nanmean(ctr2[pick]))
+    # Two-sample KS critical value at level 0.001 for n = m = 1500.
+    assert ks_statistic(got.mean1.to_numpy(), np.array(means)) < 1.95 * math.sqrt(2 / 1500)
+    assert got.p_value.between(0, 1).all()
+
+
+def test_empty_report_window_gives_no_headline(spark, sf001):
+    import datetime as dt
+
+    far = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    assert reporting.feed_headline(spark, sf001, as_of=far).count() == 0
+    assert reporting.app_headline(spark, sf001, as_of=far).count() == 0
+
+
+def test_early_alert_run_has_too_little_history_to_fire_seasonally(spark, sf001):
+    import datetime as dt
+
+    early = dt.datetime(2022, 12, 14, 0, 20, tzinfo=dt.timezone.utc)
+    alerts = alerting.detect_alerts(spark, sf001, as_of=early).collect()
+    assert all(a.detector == "iqr" for a in alerts)
