@@ -102,12 +102,14 @@ def linearize(units: DataFrame, control: int | Column, keys: Sequence[str] = ())
     keys = list(keys)
     ctrl = F.lit(control) if not isinstance(control, Column) else control
     flagged = units.withColumn("_is_control", F.col("exp_group") == ctrl)
-    rates = flagged.groupBy(*keys).agg(
-        C.ratio(F.sum(F.when(F.col("_is_control"), F.col("likes"))), F.sum(F.when(F.col("_is_control"), F.col("views")))).alias("_control_ctr")
-    )
-    if not keys:
-        flagged, rates, keys = flagged.withColumn("_all", F.lit(0)), rates.withColumn("_all", F.lit(0)), ["_all"]
-    joined = flagged.join(rates, keys, "left")
+    control_ctr = C.ratio(
+        F.sum(F.when(F.col("_is_control"), F.col("likes"))), F.sum(F.when(F.col("_is_control"), F.col("views")))
+    ).alias("_control_ctr")
+    if keys:
+        joined = flagged.join(flagged.groupBy(*keys).agg(control_ctr), keys, "left")
+    else:
+        # One rate for all units: a scalar subquery, computed once.
+        joined = flagged.withColumn("_control_ctr", flagged.agg(control_ctr).scalar())
     return joined.withColumn("linearized_likes", F.col("likes") - F.col("views") * F.col("_control_ctr")).select(
         *units.columns, "linearized_likes"
     )

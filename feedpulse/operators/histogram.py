@@ -30,7 +30,7 @@ def bin_layout(df: DataFrame, value: str, scope: Sequence[str] = (), bins: int |
     span = F.col("hi_edge") - F.col("lo_edge")
     if bins == "auto":
         quartiles = exact_quantiles(vals, value, [0.25, 0.75], ["q25", "q75"], scope).drop("n")
-        extent = extent.join(quartiles, scope)
+        extent = _attach(extent, quartiles, scope)
         sturges = span / (F.log2(F.col("n").cast("double")) + F.lit(1.0))
         iqr = F.col("q75") - F.col("q25")
         fd = F.lit(2.0) * iqr * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3.0))
@@ -43,6 +43,19 @@ def bin_layout(df: DataFrame, value: str, scope: Sequence[str] = (), bins: int |
     return extent
 
 
+def _attach(df: DataFrame, per_scope: DataFrame, scope: list[str]) -> DataFrame:
+    """Adds the columns of ``per_scope`` (one row per scope) to each row of ``df``.
+
+    With no scope the single row is read as a scalar subquery, so no join is
+    planned.
+    """
+    if scope:
+        return df.join(per_scope, scope)
+    fields = [c for c in per_scope.columns]
+    row = per_scope.select(F.struct(*fields).alias("_s")).scalar()
+    return df.select("*", *[row.getField(c).alias(c) for c in fields])
+
+
 def _edge(i: F.Column) -> F.Column:
     step = (F.col("hi_edge") - F.col("lo_edge")) / F.col("bins")
     return F.when(i >= F.col("bins"), F.col("hi_edge")).otherwise(i * step + F.col("lo_edge"))
@@ -60,15 +73,12 @@ def histogram(
     Values of all groups of a scope share one set of bins. NULL values are
     left out. Groups are those present in ``df`` for the scope.
     """
-    if not scope:
-        whole = histogram(df.withColumn("_all", F.lit(0)), value, ["_all"], group, bins)
-        return whole.drop("_all")
     scope = list(scope)
     keys = scope + ([group] if group else [])
     layout = bin_layout(df, value, scope, bins)
 
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    placed = vals.join(layout, scope)
+    placed = _attach(vals, layout, scope)
     span = F.col("hi_edge") - F.col("lo_edge")
     raw = F.floor((F.col("_v") - F.col("lo_edge")) * (F.col("bins") / span)).cast("int")
     b0 = F.when(span > 0, F.least(raw, F.col("bins") - 1)).otherwise(F.lit(0))
@@ -82,7 +92,7 @@ def histogram(
     )
     counts = placed.groupBy(*keys, (F.col("_b0") + 1).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
 
-    grid = df.select(*keys).distinct().join(layout, scope)
+    grid = _attach(df.select(*keys).distinct(), layout, scope) if keys else layout
     grid = grid.withColumn("bin", F.explode(F.sequence(F.lit(1), F.col("bins"))))
     grid = grid.withColumn("lo", _edge(F.col("bin") - 1)).withColumn("hi", _edge(F.col("bin")))
     out = grid.join(counts, [*keys, "bin"], "left").withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))

@@ -31,9 +31,6 @@ def exact_quantiles(
 
     Groups without a non-null value give no row.
     """
-    if not keys:
-        whole = exact_quantiles(df.withColumn("_all", F.lit(0)), value, probs, names, ["_all"], accuracy)
-        return whole.drop("_all")
     keys = list(keys)
     probs = [float(p) for p in probs]
     eps = 3.0 / accuracy
@@ -74,7 +71,10 @@ def exact_quantiles(
         w = Window.partitionBy(*keys, "_i").orderBy("_zone", "_val").rowsBetween(Window.unboundedPreceding, 0)
         return counted.withColumn("_end", F.sum("_c").over(w) - 1).withColumn("_start", F.col("_end") - F.col("_c") + 1)
 
-    joined = vals.join(brackets, keys, "inner")
+    # Each value meets the bracket of every wanted quantile through an
+    # equi-join on the quantile index (and the group keys).
+    per_quantile = vals.withColumn("_i", F.explode(F.array(*[F.lit(i) for i in range(k)])))
+    joined = per_quantile.join(brackets, [*keys, "_i"], "inner")
     first = ranked(
         joined,
         F.when(F.col("_v") < F.col("_lo"), F.lit(-1)).when(F.col("_v") > F.col("_hi"), F.lit(1)).otherwise(F.lit(0)),
@@ -95,7 +95,7 @@ def exact_quantiles(
     good = found.where((F.col("_h0") == 1) & (F.col("_h1") == 1))
     missed = found.where((F.col("_h0") != 1) | (F.col("_h1") != 1)).select(*keys, "_i")
     # Recompute missed brackets over all values of their group.
-    retry_rows = vals.join(brackets.join(missed, [*keys, "_i"], "left_semi"), keys, "inner")
+    retry_rows = per_quantile.join(brackets.join(missed, [*keys, "_i"], "left_semi"), [*keys, "_i"], "inner")
     retried = pick(ranked(retry_rows, F.lit(0)))
     exact = good.unionByName(retried)
     result = exact.withColumn("_q", F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0")))
