@@ -23,7 +23,7 @@ from feedpulse.functions.stats import student_t_p_value, welch_statistics
 
 WELCH_COLUMNS = ("n1", "n2", "mean1", "mean2", "var1", "var2", "t", "df", "p_value")
 
-# Registry rows at or below this count are broadcast to the event scan.
+# Registry (experiment, group, day) rows at or below this count are broadcast.
 REGISTRY_BROADCAST_ROWS = 100_000
 
 
@@ -61,25 +61,41 @@ def experiment_groups(experiments: DataFrame) -> DataFrame:
     )
 
 
+def experiment_days(experiments: DataFrame) -> DataFrame:
+    """One row per (experiment, group, day of its period)."""
+    return experiment_groups(experiments).select(
+        "experiment_id", "exp_group", F.explode(F.sequence("start_date", "end_date")).alias("_date")
+    )
+
+
 def experiment_user_ctr(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """The unit table of every complete experiment, tagged with ``experiment_id``.
 
-    The feed scan is joined to the registry's (experiment, group) rows on
-    ``exp_group`` with the period as a range condition. The registry side is
-    broadcast when its row count is within ``REGISTRY_BROADCAST_ROWS``
-    (checked), and shuffled otherwise; the scan keeps only the overall span
-    of all periods, which is pushed to Parquet.
+    The feed scan keeps the overall span of all periods (pushed to Parquet)
+    and is first reduced to likes and views per (group, user, day), a
+    map-side combined aggregate. Those user-days join the registry expanded
+    to (experiment, group, day) on both keys, so experiments may overlap and
+    no range condition is needed; the registry side is broadcast when its row
+    count is within ``REGISTRY_BROADCAST_ROWS`` (checked) and shuffled on
+    (group, day) otherwise. A last aggregate sums each experiment's days per
+    user.
     """
-    groups = experiment_groups(experiments)
-    span = groups.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    days = experiment_days(experiments)
+    span = days.agg(F.min("_date").alias("lo"), F.max("_date").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if span is None or span["n"] == 0:
         return feed.sparkSession.createDataFrame(
             [], "experiment_id bigint, exp_group int, user_id bigint, likes bigint, views bigint, ctr double"
         )
     rows = feed.where(C.on_days("time", span["lo"], span["hi"])).withColumn("_date", C.utc_date("time"))
-    side = F.broadcast(groups) if span["n"] <= REGISTRY_BROADCAST_ROWS else groups
-    joined = rows.join(side, "exp_group").where(F.col("_date").between(F.col("start_date"), F.col("end_date")))
-    return _units(joined, ["experiment_id", "exp_group", "user_id"]).select(
+    user_days = rows.groupBy("exp_group", "user_id", "_date").agg(
+        C.count_action("like").alias("likes"), C.count_action("view").alias("views")
+    )
+    side = F.broadcast(days) if span["n"] <= REGISTRY_BROADCAST_ROWS else days
+    joined = user_days.join(side, ["exp_group", "_date"])
+    agg = joined.groupBy("experiment_id", "exp_group", "user_id").agg(
+        F.sum("likes").alias("likes"), F.sum("views").alias("views")
+    )
+    return agg.withColumn("ctr", C.ratio("likes", "views")).select(
         "experiment_id", "exp_group", "user_id", "likes", "views", "ctr"
     )
 
