@@ -28,3 +28,25 @@ def test_query_matches_sql(spark, sf001, name):
     assert result.columns == names, f"{name}: columns {result.columns} != {names}"
     extra, missing = diff(result.collect(), expected)
     assert not extra and not missing, f"{name}: {sum(extra.values())} extra rows e.g. {list(extra)[:2]}, {sum(missing.values())} missing e.g. {list(missing)[:2]}"
+
+
+ODD_CASES = [
+    "dimension_slices",
+    "dimension_slices_any",
+    "message_user_daily",
+    "feed_actions_dedup",
+    "feed_ingest_validate",
+    "message_ingest_validate",
+    "audience_segments",
+    "bucket_metrics_filled",
+    "detect_alerts_filled",
+    "group_ctr_by_os",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_query_matches_sql_on_odd_rows(spark, odd, name):
+    result = job(name)(spark, odd)
+    names, expected = duckdb_rows(odd, SQL[name])
+    extra, missing = diff(result.collect(), expected)
+    assert result.columns == names and not extra and not missing
