@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.operators.quantiles import exact_quantiles
+from feedpulse.sources.sinks import durable
 
 
 def bin_layout(df: DataFrame, value: str, scope: Sequence[str] = (), bins: int | str = "auto") -> DataFrame:
@@ -75,7 +76,8 @@ def histogram(
     """
     scope = list(scope)
     keys = scope + ([group] if group else [])
-    layout = bin_layout(df, value, scope, bins)
+    # One row per scope, read by both the binning and the bin grid: computed once.
+    layout = durable(bin_layout(df, value, scope, bins))
 
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
     placed = _attach(vals, layout, scope)
