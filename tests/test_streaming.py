@@ -66,3 +66,22 @@ def test_restart_mid_stream_gives_the_same_buckets(spark, sf0001, scratch_dir):
     a, b = B.read_buckets(spark, whole), B.read_buckets(spark, staged)
     assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert b.groupBy("ts").count().where("count > 1").count() == 0
+
+
+def test_live_stream_only_drops_late_rows(spark, sf0001, scratch_dir):
+    src = f"{scratch_dir}/src"
+    split(spark, f"{sf0001}/feed_actions.parquet", f"{src}/feed", 6)
+    split(spark, f"{sf0001}/message_actions.parquet", f"{src}/messages", 6)
+    table = f"{scratch_dir}/live"
+    B.run_bucket_stream(*streams(spark, src), table, f"{scratch_dir}/ck", lateness="15 minutes").awaitTermination()
+    live = B.read_buckets(spark, table)
+    feed, msgs = tables.read_feed(spark, sf0001), tables.read_messages(spark, sf0001)
+    batch = anomaly.bucket_metrics(feed, msgs, B.STREAM_START, B.STREAM_END)
+    # Late rows are dropped, never added: every live bucket exists in the batch
+    # metrics with counts at least as large, and no bucket is emitted twice.
+    joined = live.alias("l").join(batch.alias("b"), "ts", "left")
+    assert joined.where(F.col("b.messages").isNull()).count() == 0
+    for c in ("feed_users", "views", "likes", "message_users", "messages"):
+        assert joined.where(F.col(f"l.{c}") > F.col(f"b.{c}")).count() == 0
+    assert live.groupBy("ts").count().where("count > 1").count() == 0
+    assert live.count() > 0
