@@ -188,7 +188,7 @@ def daily_slices_backfill(
     first: dt.date = HISTORY_FIRST,
     last: dt.date = HISTORY_LAST,
     target: str | None = None,
-    chunk_days: int = 14,
+    chunk_days: int = 31,
 ) -> DataFrame:
     """Rebuild the slice table for every day from ``first`` to ``last``.
 
