@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions import columns as C
 from feedpulse.functions import random as R
-from feedpulse.functions.stats import student_t_p_value, welch_statistics
+from feedpulse.functions.stats import student_t_p_value, welch_moments, welch_statistics
 
 WELCH_COLUMNS = ("n1", "n2", "mean1", "mean2", "var1", "var2", "t", "df", "p_value")
 
@@ -145,18 +145,7 @@ def welch_test(
     ``df`` and the two-sided ``p_value``; statistics are NULL when a group has
     fewer than two values or both variances are zero.
     """
-    ctrl = F.lit(control) if not isinstance(control, Column) else control
-    treat = F.lit(treatment) if not isinstance(treatment, Column) else treatment
-    m1 = F.when(F.col(group) == ctrl, F.col(metric))
-    m2 = F.when(F.col(group) == treat, F.col(metric))
-    moments = units.groupBy(*keys).agg(
-        F.count(m1).alias("n1"),
-        F.count(m2).alias("n2"),
-        F.avg(m1).alias("mean1"),
-        F.avg(m2).alias("mean2"),
-        F.var_samp(m1).alias("var1"),
-        F.var_samp(m2).alias("var2"),
-    )
+    moments = units.groupBy(*keys).agg(*welch_moments(F.col(metric), F.col(group), control, treatment))
     return with_welch(moments)
 
 
