@@ -56,15 +56,18 @@ def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.read_feed(spark, data_dir), tables.read_messages(spark, data_dir)
 
 
-def bucket_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The alert run's six 15-minute metrics, buckets present in both logs."""
-    start, end = anomaly.alert_range(as_of)
+def bucket_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, history_days: int = 1) -> DataFrame:
+    """The alert run's six 15-minute metrics, buckets present in both logs.
+
+    The range starts at 00:00 UTC ``history_days`` before ``as_of``'s date.
+    """
+    start, end = anomaly.alert_range(as_of, history_days)
     return anomaly.bucket_metrics(*_logs(spark, data_dir), start, end)
 
 
-def bucket_metrics_filled(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def bucket_metrics_filled(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, history_days: int = 1) -> DataFrame:
     """The alert run's metrics with every bucket of the range, empty ones as zeros."""
-    start, end = anomaly.alert_range(as_of)
+    start, end = anomaly.alert_range(as_of, history_days)
     return anomaly.bucket_metrics(*_logs(spark, data_dir), start, end, fill_gaps=True)
 
 
@@ -160,7 +163,12 @@ def chart_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def alert_run(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, outbox: str | None = None, charts: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.datetime = AS_OF,
+    outbox: str | None = None,
+    charts: str | None = None,
+    history_days: int = 1,
 ) -> DataFrame:
     """The job run every 15 minutes: metrics, verdicts, messages and chart data.
 
@@ -169,7 +177,7 @@ def alert_run(
     outbox partition, which a rerun replaces.
     """
     as_of = C.as_utc(as_of)
-    start, end = anomaly.alert_range(as_of)
+    start, end = anomaly.alert_range(as_of, history_days)
     series = sinks.durable(anomaly.to_long(anomaly.bucket_metrics(*_logs(spark, data_dir), start, end)))
     alerts = sinks.durable(anomaly.detect_alerts(series))
     chart = anomaly.alert_series(series, alerts)
