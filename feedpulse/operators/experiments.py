@@ -11,7 +11,6 @@ results do not depend on partitioning and survive task retries.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedpulse.plans import alerting, daily, ingest, reporting
 from feedpulse.sources import schemas, sinks
 
-from builders import at, example_a, feed, messages, write_logs
+from builders import at, example_a, feed, write_logs
 
 
 def rows(df):

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedpulse.operators import anomaly
@@ -15,7 +14,7 @@ from feedpulse.streaming import buckets as B
 def split(spark, src: str, dst: str, parts: int) -> None:
     """Write a log as ``parts`` files in load order, one per stream batch."""
     df = spark.read.parquet(src)
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("inserted_at")))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy("inserted_at")))
     for p in range(1, parts + 1):
         ranked.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{dst}/part={p:03d}")
 
