@@ -8,8 +8,8 @@ few values inside it, and a small window over those finds the exact order
 statistics. Brackets that the sketch missed are recomputed over all of that
 group's values, so the result is always exact. With the sketch's rank error
 of at most ``N / accuracy`` and brackets ``3 / accuracy`` wide on each side,
-a miss is possible only when ``N < p * accuracy / 2`` (a few thousand values
-at the default accuracy), so the full recomputation never meets a large
+a miss is possible only when ``N < (1 + p) * accuracy / 6`` (under 3,000
+values at the default accuracy), so the full recomputation never meets a large
 group; inside a hit bracket about ``6 N / accuracy`` values are ranked. Quantiles interpolate linearly between order statistics, as
 ``percentile`` and NumPy's default do.
 """
