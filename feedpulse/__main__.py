@@ -1,10 +1,12 @@
-"""Scheduled entry point: run one job for one run time.
+"""Scheduled entry point: run one job for one run time or one range of days.
 
     python -m feedpulse daily_slices_load --data s3://bucket/logs --as-of 2022-12-14T23:00:00
     python -m feedpulse alert_run --data s3://bucket/logs --as-of 2022-12-14T03:20:00
+    python -m feedpulse daily_slices_backfill --data s3://bucket/logs --first 2022-10-24 --last 2022-12-14
+    python -m feedpulse slices_reload_late_days --data s3://bucket/logs --cutoff 2022-12-10T00:00:00 --first 2022-10-24
 
 A scheduler calls this with the run time it owns; every job is safe to rerun
-for the same ``--as-of``. The job's result rows are printed.
+with the same arguments. The job's result rows are printed.
 """
 
 from __future__ import annotations
@@ -16,26 +18,44 @@ from pyspark.sql import SparkSession
 
 from feedpulse.plans import alerting, daily, reporting
 
-JOBS = {
+RUN_JOBS = {
     "daily_slices_load": daily.daily_slices_load,
     "daily_slices_append": daily.daily_slices_append,
     "feed_daily_report": reporting.feed_daily_report,
     "app_daily_report": reporting.app_daily_report,
     "alert_run": alerting.alert_run,
 }
+RANGE_JOBS = ("daily_slices_backfill", "slices_reload_late_days")
+
+
+def _moment(text: str) -> dt.datetime:
+    moment = dt.datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="feedpulse", description="Run one scheduled feedpulse job.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*RUN_JOBS, *RANGE_JOBS]))
     parser.add_argument("--data", required=True, help="folder holding feed_actions, message_actions and experiments")
-    parser.add_argument("--as-of", required=True, help="run time, ISO 8601; read as UTC when no offset is given")
+    parser.add_argument("--as-of", help="run time, ISO 8601; read as UTC when no offset is given")
+    parser.add_argument("--first", type=dt.date.fromisoformat, help="first day of a backfill or reload")
+    parser.add_argument("--last", type=dt.date.fromisoformat, help="last day of a backfill")
+    parser.add_argument("--cutoff", help="time of the previous load, for a late-day reload")
     args = parser.parse_args(argv)
-    as_of = dt.datetime.fromisoformat(args.as_of)
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=dt.timezone.utc)
     spark = SparkSession.builder.appName(f"feedpulse-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.data, as_of=as_of).show(truncate=False)
+    if args.job in RUN_JOBS:
+        if not args.as_of:
+            parser.error(f"{args.job} needs --as-of")
+        result = RUN_JOBS[args.job](spark, args.data, as_of=_moment(args.as_of))
+    elif args.job == "daily_slices_backfill":
+        if not (args.first and args.last):
+            parser.error("daily_slices_backfill needs --first and --last")
+        result = daily.daily_slices_backfill(spark, args.data, args.first, args.last)
+    else:
+        if not (args.cutoff and args.first):
+            parser.error("slices_reload_late_days needs --cutoff and --first")
+        result = daily.slices_reload_late_days(spark, args.data, _moment(args.cutoff), args.first)
+    result.show(truncate=False)
 
 
 if __name__ == "__main__":
