@@ -20,25 +20,34 @@ from feedpulse.streaming import buckets as B
 PLAN_VERSION = "v1"
 
 
-def _streams(spark: SparkSession, data_dir: str, **options) -> tuple[DataFrame, DataFrame]:
+def _streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both logs as file streams; ``max_files_per_trigger`` bounds a micro-batch.
+
+    Replaying a log stored as many files with a bound lets the watermark close
+    buckets batch by batch, so state holds only the open buckets.
+    """
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
     feed = tables.stream_feed(spark, tables.table_path(data_dir, "feed_actions"), **options)
     messages = tables.stream_messages(spark, tables.table_path(data_dir, "message_actions"), **options)
     return feed, messages
 
 
-def stream_bucket_metrics(spark: SparkSession, data_dir: str, lateness: str = "0 seconds") -> DataFrame:
+def stream_bucket_metrics(
+    spark: SparkSession, data_dir: str, lateness: str = "0 seconds", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Closed 15-minute buckets of both logs, maintained by a stream."""
     table = f"{sinks.dataset_folder(spark, data_dir)}/stream_buckets_{PLAN_VERSION}"
-    query = B.run_bucket_stream(*_streams(spark, data_dir), table, sinks.stream_checkpoint(table), lateness)
+    logs = _streams(spark, data_dir, max_files_per_trigger)
+    query = B.run_bucket_stream(*logs, table, sinks.stream_checkpoint(table), lateness)
     query.awaitTermination()
     return B.read_buckets(spark, table)
 
 
-def _alert_stream(spark: SparkSession, data_dir: str, job: str, lateness: str) -> DataFrame:
+def _alert_stream(spark: SparkSession, data_dir: str, job: str, lateness: str, max_files_per_trigger: int | None) -> DataFrame:
     folder = sinks.dataset_folder(spark, data_dir)
     job = f"{job}_{PLAN_VERSION}"
     query = A.run_alert_stream(
-        *_streams(spark, data_dir),
+        *_streams(spark, data_dir, max_files_per_trigger),
         bucket_table=f"{folder}/{job}_buckets",
         outbox=f"{folder}/{job}_outbox",
         checkpoint=sinks.stream_checkpoint(f"{folder}/{job}_outbox"),
@@ -48,12 +57,14 @@ def _alert_stream(spark: SparkSession, data_dir: str, job: str, lateness: str) -
     return A.read_alerts(spark, f"{folder}/{job}_outbox")
 
 
-def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The alert job as a stream: each closed bucket judged once, alerts delivered once."""
-    return _alert_stream(spark, data_dir, "alert_stream", "0 seconds")
+    return _alert_stream(spark, data_dir, "alert_stream", "0 seconds", max_files_per_trigger)
 
 
-def alert_stream_live(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:
+def alert_stream_live(
+    spark: SparkSession, data_dir: str, lateness: str = "1 hour", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The alert stream with a live watermark: rows later than ``lateness``
     behind the newest event are dropped, verdicts are never revised."""
-    return _alert_stream(spark, data_dir, "alert_stream_live", lateness)
+    return _alert_stream(spark, data_dir, "alert_stream_live", lateness, max_files_per_trigger)
