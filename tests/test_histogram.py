@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from feedpulse.operators.histogram import histogram
 from feedpulse.operators.quantiles import exact_quantiles
@@ -53,3 +55,21 @@ def test_exact_quantiles_match_numpy_with_ties(spark):
         part = values[np.arange(len(values)) % 3 == g]
         assert got[g][:2] == pytest.approx(tuple(np.quantile(part, [0.25, 0.75])))
         assert got[g][2] == len(part)
+
+
+values_lists = st.one_of(
+    st.lists(st.integers(0, 40).map(lambda i: i / 4), min_size=1, max_size=60),
+    st.lists(st.floats(-1e3, 1e3, allow_nan=False, allow_infinity=False), min_size=1, max_size=60),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=values_lists)
+def test_generated_values_bin_like_numpy(spark, values):
+    rows = histogram(frame(spark, values), "v").orderBy("bin").collect()
+    counts, edges = np.histogram(np.array(values), bins="auto")
+    if min(values) == max(values):
+        assert [r["count"] for r in rows] == [len(values)]
+    else:
+        assert [r["count"] for r in rows] == list(counts)
+        assert [r.lo for r in rows] == pytest.approx(list(edges[:-1]))
