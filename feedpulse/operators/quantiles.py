@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.sources.sinks import durable
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -70,7 +72,9 @@ def exact_quantiles(
         # Rows are tagged -1 (below the bracket), 0 (inside) or 1 (above);
         # inside values are grouped by value, so a window over them is small.
         tagged = rows.withColumn("_zone", zone).withColumn("_val", F.when(F.col("_zone") == 0, F.col("_v")))
-        counted = tagged.groupBy(*keys, "_i", "_zone", "_val").agg(F.count(F.lit(1)).alias("_c"))
+        # The bracket's own columns depend only on (keys, _i); carrying them
+        # through the grouping saves joining the brackets back.
+        counted = tagged.groupBy(*keys, "_i", "n", "_r0", "_r1", "_frac", "_zone", "_val").agg(F.count(F.lit(1)).alias("_c"))
         w = Window.partitionBy(*keys, "_i").orderBy("_zone", "_val").rowsBetween(Window.unboundedPreceding, 0)
         return counted.withColumn("_end", F.sum("_c").over(w) - 1).withColumn("_start", F.col("_end") - F.col("_c") + 1)
 
@@ -84,7 +88,7 @@ def exact_quantiles(
     )
 
     def pick(ranks: DataFrame) -> DataFrame:
-        picked = ranks.join(brackets.select(*keys, "_i", "_r0", "_r1", "_frac", "n"), [*keys, "_i"])
+        picked = ranks
         hit0 = (F.col("_zone") == 0) & (F.col("_start") <= F.col("_r0")) & (F.col("_r0") <= F.col("_end"))
         hit1 = (F.col("_zone") == 0) & (F.col("_start") <= F.col("_r1")) & (F.col("_r1") <= F.col("_end"))
         return picked.groupBy(*keys, "_i", "n", "_frac").agg(
@@ -94,13 +98,15 @@ def exact_quantiles(
             F.count_if(hit1).alias("_h1"),
         )
 
-    found = pick(first)
-    good = found.where((F.col("_h0") == 1) & (F.col("_h1") == 1))
-    missed = found.where((F.col("_h0") != 1) | (F.col("_h1") != 1)).select(*keys, "_i")
-    # Recompute missed brackets over all values of their group.
-    retry_rows = per_quantile.join(brackets.join(missed, [*keys, "_i"], "left_semi"), [*keys, "_i"], "inner")
-    retried = pick(ranked(retry_rows, F.lit(0)))
-    exact = good.unionByName(retried)
+    # One row per group and quantile: small, and read again below.
+    found = durable(pick(first))
+    hit = (F.col("_h0") == 1) & (F.col("_h1") == 1)
+    exact = found.where(hit)
+    missed = found.where(~hit).select(*keys, "_i")
+    if missed.limit(1).count():
+        # Recompute missed brackets over all values of their group.
+        retry_rows = per_quantile.join(brackets.join(missed, [*keys, "_i"], "left_semi"), [*keys, "_i"], "inner")
+        exact = exact.unionByName(pick(ranked(retry_rows, F.lit(0))))
     result = exact.withColumn("_q", F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0")))
     return result.groupBy(*keys, "n").agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
