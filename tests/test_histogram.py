@@ -73,3 +73,15 @@ def test_generated_values_bin_like_numpy(spark, values):
     else:
         assert [r["count"] for r in rows] == list(counts)
         assert [r.lo for r in rows] == pytest.approx(list(edges[:-1]))
+
+
+def test_exact_quantiles_of_tiny_groups(spark):
+    # Groups of 1 to 37 values, where the sketch's brackets can miss.
+    rng = np.random.default_rng(8)
+    sizes = {1: 1, 2: 2, 3: 5, 4: 37}
+    groups = {g: np.round(rng.normal(0, 1, n), 1) for g, n in sizes.items()}
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: (r.q25, r.q75) for r in exact_quantiles(df, "v", [0.25, 0.75], ["q25", "q75"], ["g"]).collect()}
+    for g, vs in groups.items():
+        assert got[g] == pytest.approx(tuple(np.quantile(vs, [0.25, 0.75])))
