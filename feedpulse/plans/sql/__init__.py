@@ -12,6 +12,6 @@ from pathlib import Path
 _FOLDER = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """``{query name: SQL text}`` for every query that has a SQL statement."""
     return {p.stem: p.read_text() for p in sorted(_FOLDER.glob("*.sql"))}

@@ -5,12 +5,12 @@ from __future__ import annotations
 import pytest
 
 from feedpulse.plans import alerting, daily, experimenting, ingest, reporting
-from feedpulse.plans.sql import reference_sql
+from feedpulse.plans.sql import sql_statements
 
 from compare import diff, duckdb_rows
 
 MODULES = (daily, ingest, reporting, alerting, experimenting)
-SQL = reference_sql()
+SQL = sql_statements()
 
 
 def job(name: str):
