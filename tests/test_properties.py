@@ -117,3 +117,21 @@ def test_early_alert_run_has_too_little_history_to_fire_seasonally(spark, sf001)
     early = dt.datetime(2022, 12, 14, 0, 20, tzinfo=dt.timezone.utc)
     alerts = alerting.detect_alerts(spark, sf001, as_of=early).collect()
     assert all(a.detector == "iqr" for a in alerts)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    def run():
+        return (
+            sorted(map(repr, reporting.daily_feed_kpis(spark, sf001).collect())),
+            sorted(map(repr, daily.dimension_slices(spark, sf001).collect())),
+            sorted(map(repr, alerting.bucket_metrics(spark, sf001).collect())),
+        )
+
+    before = run()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
