@@ -51,27 +51,29 @@ def user_buckets(
 ) -> DataFrame:
     """Streaming per-(bucket, log, user) counts, emitted when the bucket closes.
 
+    The log is a boolean (``is_feed``) to keep each state row small.
+
     Rows with ``time`` outside ``[start, end)`` are dropped before the
     watermark, so unset or far-future clocks never move event time. Rows
     later than ``lateness`` behind the newest event time are dropped by the
     watermark.
     """
     f = feed.where(C.in_time_range("time", start, end)).select(
-        F.lit("feed").alias("log"),
+        F.lit(True).alias("is_feed"),
         "user_id",
         "time",
         (F.col("action") == "view").cast("long").alias("is_view"),
         (F.col("action") == "like").cast("long").alias("is_like"),
     )
     m = messages.where(C.in_time_range("time", start, end)).select(
-        F.lit("messages").alias("log"),
+        F.lit(False).alias("is_feed"),
         "user_id",
         "time",
         F.lit(0).cast("long").alias("is_view"),
         F.lit(0).cast("long").alias("is_like"),
     )
     events = f.unionByName(m).withWatermark("time", lateness)
-    return events.groupBy(F.window("time", bucket).alias("window"), "log", "user_id").agg(
+    return events.groupBy(F.window("time", bucket).alias("window"), "is_feed", "user_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.coalesce(F.col("is_view"), F.lit(0))).alias("views"),
         F.sum(F.coalesce(F.col("is_like"), F.lit(0))).alias("likes"),
@@ -83,7 +85,7 @@ def close_buckets(per_user: DataFrame) -> DataFrame:
 
     Keeps the buckets present in both logs, as the batch metrics do.
     """
-    is_feed = F.col("log") == "feed"
+    is_feed = F.col("is_feed")
     agg = per_user.groupBy(F.col("window.start").alias("ts")).agg(
         F.count_if(is_feed).alias("feed_users"),
         F.sum(F.when(is_feed, F.col("views"))).alias("views"),
