@@ -63,3 +63,19 @@ def test_gap_filled_metrics_cover_every_bucket(spark):
     assert len(filled) == 109 and filled[0].views == 1 and filled[0].messages == 0 and filled[1].ctr is None
     joined = anomaly.bucket_metrics(f, m, start, end).collect()
     assert [(r.ts.hour, r.likes, r.messages) for r in joined] == [(1, 1, 1)]
+
+
+def test_gap_filled_segments_get_every_bucket(spark):
+    from builders import at, feed, messages
+
+    f = feed(spark, [(1, at("2022-12-13", 0, 5), "view", "iOS", 1, 20), (2, at("2022-12-13", 1, 5), "view", "Android", 0, 30)])
+    m = messages(spark, [(2, 1, at("2022-12-13", 2, 0), "Android", 0, 30)])
+    start = dt.datetime(2022, 12, 13, tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(hours=3)
+    rows = anomaly.bucket_metrics(f, m, start, end, by=["os"], fill_gaps=True).collect()
+    per_os = {}
+    for r in rows:
+        per_os.setdefault(r.os, []).append(r)
+    assert sorted(per_os) == ["Android", "iOS"] and all(len(v) == 12 for v in per_os.values())
+    android = {r.ts.hour * 60 + r.ts.minute: r for r in per_os["Android"]}
+    assert android[60].views == 1 and android[120].messages == 1 and android[0].views == 0
