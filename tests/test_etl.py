@@ -89,3 +89,17 @@ def test_dimension_totals_agree_on_odd_data(spark, odd):
     out = etl.dimension_slices(etl.user_daily_activity(f, m, dt.date(2022, 12, 13))).groupBy("dimension").sum(*etl.COUNTERS).collect()
     totals = {tuple(r[1:]) for r in out}
     assert len(out) == 3 and len(totals) == 1
+
+
+def test_slices_fail_on_overflow_without_ansi_mode(spark):
+    from pyspark.sql import functions as F
+
+    f, m = example_a(spark)
+    activity = etl.user_daily_activity(f, m, DAY).withColumn("likes", F.lit(-(2**31) - 5).cast("long"))
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="32 bits"):
+            etl.dimension_slices(activity).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
