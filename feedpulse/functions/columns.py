@@ -95,9 +95,12 @@ def checked_int(column: str | Column, name: str) -> Column:
 
 
 def fixed(column: str | Column, decimals: int) -> Column:
-    """Text of a number with a fixed count of decimals (half-even on the stored value)."""
+    """Text of a number with a fixed count of decimals (half-even on the stored value).
+
+    NULL stays NULL (``format_string`` alone would print part of "null").
+    """
     c = F.col(column) if isinstance(column, str) else column
-    return F.format_string(f"%.{decimals}f", F.bround(c, decimals))
+    return F.when(c.isNotNull(), F.format_string(f"%.{decimals}f", F.bround(c, decimals)))
 
 
 def percent(column: str | Column, decimals: int = 2) -> Column:

@@ -79,3 +79,9 @@ def test_gap_filled_segments_get_every_bucket(spark):
     assert sorted(per_os) == ["Android", "iOS"] and all(len(v) == 12 for v in per_os.values())
     android = {r.ts.hour * 60 + r.ts.minute: r for r in per_os["Android"]}
     assert android[60].views == 1 and android[120].messages == 1 and android[0].views == 0
+
+
+def test_alert_text_says_n_a_for_a_missing_deviation(spark):
+    df = spark.createDataFrame([("ctr", "iqr", 0.5, None)], "metric string, detector string, value double, deviation double")
+    (row,) = df.select(anomaly.alert_text().alias("t")).collect()
+    assert row.t == "Metric ctr: current value 0.50, deviation n/a from the previous 15 minutes."
