@@ -13,15 +13,7 @@ WITH kpis AS (
 ),
 latest AS (SELECT * FROM kpis ORDER BY date DESC LIMIT 1),
 shown AS (
-    SELECT *, CASE
-        WHEN ctr IS NULL OR isnan(ctr) THEN 'n/a'
-        WHEN ctr <> 0 AND abs(ctr) < 1e-4 THEN printf('%.3e', ctr)
-        ELSE regexp_replace(regexp_replace(CAST(CAST(
-                 CASE WHEN ctr = 0 THEN 0.0
-                      ELSE round(ctr * pow(10.0, 3 - CAST(floor(log10(abs(ctr))) AS INTEGER)))
-                           / pow(10.0, 3 - CAST(floor(log10(abs(ctr))) AS INTEGER)) END
-             AS DECIMAL(38, 18)) AS VARCHAR), '(\.\d*?)0+$', '\1'), '\.$', '')
-    END AS ctr_text
+    SELECT *, CASE WHEN ctr IS NULL OR isnan(ctr) THEN 'n/a' WHEN ctr <> 0 AND abs(ctr) < 1e-4 THEN printf('%.3e', ctr) ELSE regexp_replace(regexp_replace(CAST(CASE WHEN ctr = 0 THEN 0.0 ELSE round(ctr * pow(10.0, (3 - CAST(floor(log10(abs(ctr))) AS INTEGER)))) / pow(10.0, (3 - CAST(floor(log10(abs(ctr))) AS INTEGER))) END AS VARCHAR), '(\.\d*?)0+$', '\1'), '\.$', '') END AS ctr_text
     FROM latest
 )
 SELECT date, users, views, likes, ctr,
