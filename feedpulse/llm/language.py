@@ -183,7 +183,7 @@ class Scorer:
         return self.model.languages[top], float(odds[top] / odds.sum())
 
 
-def train(labelled: DataFrame, pieces: list[str], passes: int = 2, max_docs: int = 20_000) -> LanguageModel:
+def train(labelled: DataFrame, pieces: list[str], passes: int = 2, max_docs: int = 10_000) -> LanguageModel:
     """Fit piece probabilities to texts with a language label.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows without a text or

@@ -22,7 +22,7 @@ from feedpulse.sources.sinks import durable
 
 RUN = 3
 
-#: A sentence of more words is cut after words chosen by their hash, so that equal passages are cut alike.
+#: A sentence of more words is cut after words chosen by their hash, so that equal passages are cut alike, or after this many.
 LONG_SENTENCE = 24
 WORD = re.compile(r"\S+")
 
@@ -35,10 +35,12 @@ def sentences(text: str) -> list[tuple[int, int]]:
     for m in SENTENCE.finditer(text):
         start, end = m.span()
         if end - start > 4 * LONG_SENTENCE and text.count(" ", start, end) >= LONG_SENTENCE:
+            length = 0
             for word in WORD.finditer(text, start, end):
-                if word.end() < end and xxhash.xxh32_intdigest(word[0]) % 8 == 0:
+                length += 1
+                if word.end() < end and (length == LONG_SENTENCE or xxhash.xxh32_intdigest(word[0]) % 8 == 0):
                     spans.append((start, word.end()))
-                    start = word.end() + 1
+                    start, length = word.end() + 1, 0
         spans.append((start, end))
     return spans
 

@@ -131,7 +131,7 @@ def rule_counts(text: str) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), repeated, covered
 
 
-def quality(spark: SparkSession, known: list[Reference], kind_limit: float = 0.3, word_limit: float = 0.6, least_chars: int = 200, least_words: int = 100) -> Callable[[Column], Column]:
+def quality(spark: SparkSession, known: list[Reference], kind_limit: float = 0.25, word_limit: float = 0.6, least_chars: int = 200, least_words: int = 100) -> Callable[[Column], Column]:
     """A column function: text -> struct of the counts and distances that decide whether it is kept.
 
     ``base_failed`` texts have under 50 words or over half their words in
