@@ -99,7 +99,7 @@ def contained_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = F.array_sort(F.array_distinct(F.flatten(F.collect_set("items"))))
     return (
         hits.groupBy("doc_id")
-        .agg(F.max("n_words").cast("long").alias("n_words"), F.sum("fresh").cast("long").alias("n_hit"), items.alias("items"))
+        .agg(F.coalesce(F.max("n_words"), F.lit(0)).cast("long").alias("n_words"), F.sum("fresh").cast("long").alias("n_hit"), items.alias("items"))
         .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items")
     )
 

@@ -36,10 +36,14 @@ REDACTED = "[secret]"
 
 
 class MarkovModel:
-    """Log-probabilities of ASCII characters, each given the one before."""
+    """Log-probabilities of ASCII characters, each given the one before.
 
-    def __init__(self, counts: np.ndarray):
-        smooth = counts + 0.5
+    After a character seen seldom, they lean on how common characters are overall.
+    """
+
+    def __init__(self, counts: np.ndarray, lean: float = 20.0):
+        overall = counts.sum(axis=0) + 0.5
+        smooth = counts + lean * overall / overall.sum()
         self.logs = np.log(smooth / smooth.sum(axis=1, keepdims=True))
 
     def __call__(self, text: str) -> float:
@@ -55,26 +59,29 @@ def random_strings(n: int = 4_000) -> Iterator[str]:
 
 
 def labelled_strings(documents: DataFrame, max_docs: int = 5_000) -> DataFrame:
-    """Samples (text, random, n): random strings, and the words of about ``max_docs`` documents as ordinary ones.
+    """Samples (text, random): random strings, and the distinct words of about ``max_docs`` documents as ordinary ones.
 
-    Strings in the known forms of secrets are left out of the ordinary ones.
+    Each word also stands for the identifiers made of it: capitalised, in upper
+    case and numbered. Strings in the known forms of secrets are left out.
     """
     chosen = sample_by_id(documents, max_docs, "secrets")
     words = chosen.select(F.explode(F.split(F.coalesce("text", F.lit("")), "[^A-Za-z0-9+/_=-]+")).alias("text")).where("length(text) >= 4")
-    words = words.where(~F.col("text").rlike("[0-9a-f]{24}|AKIA[A-Z0-9]{16}") & (F.length("text") < 40)).groupBy("text").agg(F.count("*").alias("n"))
-    made = documents.sparkSession.createDataFrame([(s, True, 1) for s in random_strings()], "text string, random boolean, n long")
-    return made.union(words.select("text", F.lit(False), F.lit(1).cast("long")))
+    words = words.where(~F.col("text").rlike("[0-9a-f]{24}|AKIA[A-Z0-9]{16}") & (F.length("text") < 40)).distinct()
+    number = F.pmod(F.xxhash64("text"), F.lit(100)).cast("string")
+    forms = F.array("text", F.initcap("text"), F.upper("text"), F.concat("text", F.lit("_"), number))
+    made = documents.sparkSession.createDataFrame([(s, True) for s in random_strings()], "text string, random boolean")
+    return made.union(words.select(F.explode(forms), F.lit(False)))
 
 
 def train(samples: DataFrame) -> tuple[MarkovModel, MarkovModel]:
-    """Models of random and of ordinary strings from labelled samples (text, random, n) of ASCII characters."""
+    """Models of random and of ordinary strings from labelled samples (text, random) of ASCII characters."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 128, 128))
         for batch in batches:
-            for text, random, n in zip(*(batch[c].to_pylist() for c in ("text", "random", "n"))):
+            for text, random in zip(batch["text"].to_pylist(), batch["random"].to_pylist()):
                 codes = np.frombuffer(text.encode("ascii"), np.uint8)
-                np.add.at(counts[int(random)], (codes[:-1], codes[1:]), n)
+                np.add.at(counts[int(random)], (codes[:-1], codes[1:]), 1)
         random, a, b = np.nonzero(counts)
         yield pa.RecordBatch.from_pydict({"random": random, "a": a, "b": b, "n": counts[random, a, b]})
 
