@@ -14,8 +14,9 @@ map-side before the shuffle and a hot account costs one partial row per task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import columns as C
@@ -34,17 +35,16 @@ def _days(day) -> list[dt.date]:
 def _one_day(df: DataFrame, day) -> DataFrame:
     """Rows of the wanted UTC day(s) with their ``event_date``.
 
-    ``day`` is a date or a list of dates; the scan reads the covering
-    timestamp range, which is pushed to Parquet.
+    ``day`` is a date or a list of dates; the scan reads one timestamp range
+    for each run of adjacent days, and the ranges are pushed to Parquet.
     """
     days = _days(day)
-    rows = df.where(C.on_days("time", days[0], days[-1]))
+    ends = [d for d, after in zip(days, [*days[1:], None]) if after is None or (after - d).days > 1]
+    starts = [d for d, before in zip(days, [None, *days]) if before is None or (d - before).days > 1]
+    rows = df.where(reduce(lambda a, b: a | b, [C.on_days("time", a, b) for a, b in zip(starts, ends)]))
     if len(days) == 1:
         return rows.withColumn("event_date", F.lit(days[0]))
-    dated = rows.withColumn("event_date", C.utc_date("time"))
-    if len(days) == (days[-1] - days[0]).days + 1:
-        return dated
-    return dated.where(F.col("event_date").isin(days))
+    return rows.withColumn("event_date", C.utc_date("time"))
 
 
 def feed_user_daily(feed: DataFrame, day: dt.date) -> DataFrame:
@@ -60,16 +60,19 @@ def feed_user_daily(feed: DataFrame, day: dt.date) -> DataFrame:
     )
 
 
-def messages_sent_daily(messages: DataFrame, day: dt.date, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(column: str) -> Column:
+    """Estimated distinct values, within about 1%; a group's sketch stays as small as the group."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(14))), F.lit(0)).cast("long")
+
+
+def messages_sent_daily(messages: DataFrame, day: dt.date, approx: bool = False) -> DataFrame:
     """Messages sent and distinct recipients per sender and sender attributes.
 
     Every row counts as a message, including repeats, self-messages and rows
     without a recipient; ``users_sent`` counts distinct non-null recipients,
-    exactly unless ``approx`` asks for a HyperLogLog++ estimate.
+    exactly unless ``approx`` asks for an estimate.
     """
-    distinct = (
-        F.approx_count_distinct("receiver_id", rsd) if approx else F.count_distinct("receiver_id")
-    )
+    distinct = approx_distinct("receiver_id") if approx else F.count_distinct("receiver_id")
     return (
         _one_day(messages, day)
         .groupBy(*USER_KEYS)
@@ -77,9 +80,9 @@ def messages_sent_daily(messages: DataFrame, day: dt.date, approx: bool = False,
     )
 
 
-def messages_received_daily(messages: DataFrame, day: dt.date, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def messages_received_daily(messages: DataFrame, day: dt.date, approx: bool = False) -> DataFrame:
     """Messages received and distinct senders per recipient (returned as ``user_id``)."""
-    distinct = F.approx_count_distinct("user_id", rsd) if approx else F.count_distinct("user_id")
+    distinct = approx_distinct("user_id") if approx else F.count_distinct("user_id")
     return (
         _one_day(messages, day)
         .where(F.col("receiver_id").isNotNull())

@@ -22,9 +22,6 @@ from feedpulse.functions.stats import student_t_p_value, welch_moments, welch_st
 
 WELCH_COLUMNS = ("n1", "n2", "mean1", "mean2", "var1", "var2", "t", "df", "p_value")
 
-# Registry (experiment, group, day) rows at or below this count are broadcast.
-REGISTRY_BROADCAST_ROWS = 100_000
-
 
 def user_ctr(feed: DataFrame, first: dt.date, last: dt.date, groups: Sequence[int]) -> DataFrame:
     """Likes, views and CTR per (exp_group, user) over ``first..last`` (UTC dates)."""
@@ -38,10 +35,9 @@ def _units(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def complete_experiments(experiments: DataFrame, kind: str | None = None) -> DataFrame:
-    """Registry rows with both dates and both groups set (drafts left out)."""
+    """Registry rows with both groups set and a period that starts before it ends (drafts left out)."""
     rows = experiments.where(
-        F.col("start_date").isNotNull()
-        & F.col("end_date").isNotNull()
+        (F.col("start_date") <= F.col("end_date"))
         & F.col("control_group").isNotNull()
         & F.col("treatment_group").isNotNull()
     )
@@ -74,10 +70,8 @@ def experiment_user_ctr(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     and is first reduced to likes and views per (group, user, day), a
     map-side combined aggregate. Those user-days join the registry expanded
     to (experiment, group, day) on both keys, so experiments may overlap and
-    no range condition is needed; the registry side is broadcast when its row
-    count is within ``REGISTRY_BROADCAST_ROWS`` (checked) and shuffled on
-    (group, day) otherwise. A last aggregate sums each experiment's days per
-    user.
+    no range condition is needed. A last aggregate sums each experiment's days
+    per user.
     """
     days = experiment_days(experiments)
     span = days.agg(F.min("_date").alias("lo"), F.max("_date").alias("hi"), F.count(F.lit(1)).alias("n")).first()
@@ -89,8 +83,7 @@ def experiment_user_ctr(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     user_days = rows.groupBy("exp_group", "user_id", "_date").agg(
         C.count_action("like").alias("likes"), C.count_action("view").alias("views")
     )
-    side = F.broadcast(days) if span["n"] <= REGISTRY_BROADCAST_ROWS else days
-    joined = user_days.join(side, ["exp_group", "_date"])
+    joined = user_days.join(days, ["exp_group", "_date"])
     agg = joined.groupBy("experiment_id", "exp_group", "user_id").agg(
         F.sum("likes").alias("likes"), F.sum("views").alias("views")
     )
@@ -196,12 +189,16 @@ def dense_index(units: DataFrame, group: str = "exp_group", order: str = "user_i
     Rows are range-partitioned by (group, order) and sorted within each
     partition; each row's rank is its partition's offset within the group
     plus its position there. No group is gathered into one task, and the
-    rank depends only on the data, not on how it was partitioned.
+    rank depends only on the data, not on how it was partitioned. The
+    positions are stored before they are counted: range boundaries are
+    sampled, so partitioning a second time would move rows.
     """
+    from feedpulse.sources.sinks import durable
+
     spark = units.sparkSession
     parts = partitions or spark.sparkContext.defaultParallelism
     ordered = units.repartitionByRange(parts, group, order).sortWithinPartitions(group, order)
-    positioned = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    positioned = durable(ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()))
     counts = positioned.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -271,9 +268,9 @@ def aa_pvalues(
             raise GroupTooSmall(f"group {g} has {sizes.get(g, 0)} units, fewer than the sample size {k}")
     draws = sample_indices(units.sparkSession, {control: sizes[control], treatment: sizes[treatment]}, k, replicates, seed, partitions)
     # The draw count is only known at run time (the planner would estimate it
-    # from the replicate ids), so the join is pinned to a shuffled hash join
-    # that builds on the unit side instead of broadcasting the draws.
-    sample = draws.join(indexed.hint("shuffle_hash"), ["exp_group", "idx"])
+    # from the replicate ids), so the join is pinned to a sort-merge join,
+    # which can spill, instead of broadcasting the draws.
+    sample = draws.join(indexed.hint("merge"), ["exp_group", "idx"])
     tests = welch_test(sample, "_m", control, treatment, keys=["replicate"])
     return tests.select("replicate", "n1", "n2", "mean1", "mean2", "t", "df", "p_value")
 

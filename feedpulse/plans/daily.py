@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType, TimestampType
 
 from feedpulse.functions import columns as C
 from feedpulse.operators import etl
@@ -161,12 +161,18 @@ def _days(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 PROGRESS = StructType(
-    [StructField("run", StringType()), StructField("day", DateType()), StructField("complete", BooleanType())]
+    [
+        StructField("run", StringType()),
+        StructField("day", DateType()),
+        StructField("complete", BooleanType()),
+        StructField("seen", TimestampType()),
+    ]
 )
 
 
-def _resume_point(spark: SparkSession, progress: str) -> tuple[str | None, set]:
-    """The unfinished backfill run recorded in ``progress`` and its loaded days.
+def _resume_point(spark: SparkSession, progress: str) -> tuple[str | None, dict]:
+    """The unfinished backfill run recorded in ``progress``, and its loaded days
+    with the newest arrival that each load saw.
 
     A run appends one row per loaded day and a final ``complete`` row; only a
     run without that row is resumed, so a finished backfill started again
@@ -175,11 +181,11 @@ def _resume_point(spark: SparkSession, progress: str) -> tuple[str | None, set]:
     rows = sinks.read_table(spark, progress, PROGRESS)
     latest = rows.agg(F.max("run").alias("run")).first()["run"]
     if latest is None:
-        return None, set()
+        return None, {}
     mine = rows.where(F.col("run") == latest)
     if mine.where(F.col("complete")).limit(1).count():
-        return None, set()
-    return latest, {r["day"] for r in mine.where(F.col("day").isNotNull()).select("day").collect()}
+        return None, {}
+    return latest, {r["day"]: r["seen"] for r in mine.where("day is not null").groupBy("day").agg(F.max("seen").alias("seen")).collect()}
 
 
 def daily_slices_backfill(
@@ -196,38 +202,49 @@ def daily_slices_backfill(
     partition-replacing write. A progress log next to the slice table records
     each finished chunk and, at the end, the completion of the run; a run
     stopped part-way is resumed after its last finished chunk by the next
-    start. Since every write replaces whole days, a chunk loaded twice never
+    start, together with finished days that have received rows since. Since every write replaces whole days, a chunk loaded twice never
     doubles a day. Days outside the range are left alone.
     """
     first, last = C.as_date(first), C.as_date(last)
-    target = target or slice_table(spark, data_dir, "dimension_slices_backfill")
+    target = target or slice_table(spark, data_dir)
     progress = f"{target}_progress/range={first.isoformat()}_{last.isoformat()}"
     run, done = _resume_point(spark, progress)
     if run is None:
         run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     days = _days(first, last)
+    feed, messages = tables.read_feed(spark, data_dir), tables.read_messages(spark, data_dir)
+    if done:
+        late = [_arrived(df, first, last, F.lit(min(done.values()))) for df in (feed, messages)]
+        # At most one row per day of the range.
+        arrived = late[0].unionByName(late[1]).groupBy("event_date").agg(F.max("inserted_at").alias("at")).collect()
+        for row in arrived:
+            if row["event_date"] in done and row["at"] > done[row["event_date"]]:
+                del done[row["event_date"]]
+    newest = feed.select("inserted_at").unionByName(messages.select("inserted_at")).agg(F.max("inserted_at")).first()[0]
     for start in range(0, len(days), chunk_days):
         chunk = days[start : start + chunk_days]
-        if set(chunk) <= done:
+        if set(chunk) <= done.keys():
             continue
         load_slices(spark, data_dir, chunk, target)
-        spark.createDataFrame([(run, d, False) for d in chunk], PROGRESS).write.mode("append").parquet(progress)
-    spark.createDataFrame([(run, None, True)], PROGRESS).write.mode("append").parquet(progress)
+        spark.createDataFrame([(run, d, False, newest) for d in chunk], PROGRESS).write.mode("append").parquet(progress)
+    spark.createDataFrame([(run, None, True, newest)], PROGRESS).write.mode("append").parquet(progress)
     return sinks.read_table(spark, target, DIMENSION_SLICES).where(F.col("event_date").between(F.lit(first), F.lit(last)))
 
 
+def _arrived(df: DataFrame, first: dt.date, last: dt.date, after: Column) -> DataFrame:
+    """(event_date, inserted_at) of the rows of ``first..last`` that arrived later than ``after``."""
+    rows = df.where(C.on_days("time", first, last) & (F.col("inserted_at") > after))
+    return rows.select(C.utc_date("time").alias("event_date"), "inserted_at")
+
+
 def late_days(feed: DataFrame, messages: DataFrame, cutoff: dt.datetime, first: dt.date = HISTORY_FIRST) -> DataFrame:
     """UTC dates from ``first`` to the day before ``cutoff``'s date that received
     rows inserted after ``cutoff``, in either log."""
     cutoff = C.as_utc(cutoff)
     last = cutoff.date() - dt.timedelta(days=1)
 
-    def touched(df: DataFrame) -> DataFrame:
-        return df.where(C.on_days("time", first, last) & (F.col("inserted_at") > F.lit(cutoff))).select(
-            C.utc_date("time").alias("event_date")
-        )
-
-    return touched(feed).unionByName(touched(messages)).distinct()
+    late = [_arrived(df, first, last, F.lit(cutoff)).select("event_date") for df in (feed, messages)]
+    return late[0].unionByName(late[1]).distinct()
 
 
 def slices_reload_late_days(
@@ -241,7 +258,7 @@ def slices_reload_late_days(
 
     Returns the rebuilt rows of those days; no late day means no change.
     """
-    target = target or slice_table(spark, data_dir, "dimension_slices_backfill")
+    target = target or slice_table(spark, data_dir)
     feed = tables.read_feed(spark, data_dir)
     messages = tables.read_messages(spark, data_dir)
     # At most one row per calendar day of the range.

@@ -2,9 +2,9 @@
 
 Validation reads a log with its declared schema (failing before any write if
 a column is missing or retyped), judges every row and writes both outcomes
-in one pass to one table partitioned by ``status``: ``status=clean`` holds
-the passing rows and ``status=quarantine`` the others with their ``reason``.
-Each partition folder is a table of its own for readers.
+in one pass to one table partitioned by ``reason``. ``reason=clean`` holds the
+passing rows unchanged and is a table of its own; the other partitions are the
+quarantine.
 """
 
 from __future__ import annotations
@@ -16,20 +16,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feedpulse.operators import hygiene
 from feedpulse.sources import schemas, sinks, tables
 
+CLEAN = "clean"
+
 
 def _validate(df: DataFrame, rules, declared: StructType, folder: str) -> DataFrame:
-    tagged = df.withColumn("reason", hygiene.first_broken_rule(rules)).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    tagged.write.mode("overwrite").partitionBy("status").parquet(folder)
+    tagged = df.withColumn("reason", F.coalesce(hygiene.first_broken_rule(rules), F.lit(CLEAN)))
+    tagged.write.mode("overwrite").partitionBy("reason").parquet(folder)
     with_reason = StructType(declared.fields + [StructField("reason", StringType())])
     spark = df.sparkSession
-    return sinks.read_table(spark, f"{folder}/status=quarantine", with_reason)
+    return sinks.read_table(spark, folder, with_reason).where(F.col("reason") != CLEAN)
 
 
 def clean_rows(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
     """The passing rows written by a validation run, with the log's columns."""
-    return sinks.read_table(spark, f"{folder}/status=clean", declared)
+    return sinks.read_table(spark, f"{folder}/reason={CLEAN}", declared)
 
 
 def feed_ingest_validate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

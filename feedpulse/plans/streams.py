@@ -17,7 +17,7 @@ from feedpulse.streaming import buckets as B
 # Version of the stateful plan. Saved state only fits the plan that wrote it,
 # so a change to the streaming aggregation gets a new tag and with it a new
 # sink and checkpoint instead of resuming from incompatible state.
-PLAN_VERSION = "v2"
+PLAN_VERSION = "v3"
 
 
 def _streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +43,9 @@ def stream_bucket_metrics(
     return B.read_buckets(spark, table)
 
 
-def _alert_stream(spark: SparkSession, data_dir: str, job: str, lateness: str, max_files_per_trigger: int | None) -> DataFrame:
+def _alert_stream(
+    spark: SparkSession, data_dir: str, job: str, lateness: str, max_files_per_trigger: int | None, **options
+) -> DataFrame:
     folder = sinks.dataset_folder(spark, data_dir)
     job = f"{job}_{PLAN_VERSION}"
     query = A.run_alert_stream(
@@ -52,19 +54,39 @@ def _alert_stream(spark: SparkSession, data_dir: str, job: str, lateness: str, m
         outbox=f"{folder}/{job}_outbox",
         checkpoint=sinks.stream_checkpoint(f"{folder}/{job}_outbox"),
         lateness=lateness,
+        **options,
     )
     query.awaitTermination()
     return A.read_alerts(spark, f"{folder}/{job}_outbox")
 
 
-def alert_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The alert job as a stream: each closed bucket judged once, alerts delivered once."""
-    return _alert_stream(spark, data_dir, "alert_stream", "0 seconds", max_files_per_trigger)
+def alert_stream(
+    spark: SparkSession, data_dir: str, lateness: str = "0 seconds", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The alert job as a stream: each closed bucket judged once, alerts delivered once.
+
+    Its verdicts equal the back-test's if no row arrives later than
+    ``lateness`` behind the slower log's newest event, as when the whole log
+    is one batch. Set it when ``max_files_per_trigger`` splits a log whose
+    files follow arrival.
+    """
+    return _alert_stream(spark, data_dir, "alert_stream", lateness, max_files_per_trigger)
 
 
 def alert_stream_live(
-    spark: SparkSession, data_dir: str, lateness: str = "1 hour", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lateness: str = "1 hour",
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """The alert stream with a live watermark: rows later than ``lateness``
-    behind the newest event are dropped, verdicts are never revised."""
-    return _alert_stream(spark, data_dir, "alert_stream_live", lateness, max_files_per_trigger)
+    behind the newest event are dropped, verdicts are never revised.
+
+    There is no last day; events dated after their arrival are left out. With
+    ``every`` (such as "15 minutes") the stream looks for new rows at that
+    interval until it is stopped; without it, it ends with the stored input.
+    """
+    return _alert_stream(
+        spark, data_dir, "alert_stream_live", lateness, max_files_per_trigger, end=None, available_now=every is None, processing_time=every
+    )

@@ -11,6 +11,8 @@ replacing it on replay, so a verdict is delivered once and never reopened.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -57,6 +59,7 @@ def run_alert_stream(
     lateness: str = "0 seconds",
     available_now: bool = True,
     processing_time: str | None = None,
+    end: dt.datetime | None = B.STREAM_END,
 ):
     """Start the alert stream; returns the streaming query."""
 
@@ -75,6 +78,7 @@ def run_alert_stream(
         on_buckets=on_buckets,
         available_now=available_now,
         processing_time=processing_time,
+        end=end,
     )
 
 

@@ -45,7 +45,7 @@ def user_buckets(
     feed: DataFrame,
     messages: DataFrame,
     start: dt.datetime = STREAM_START,
-    end: dt.datetime = STREAM_END,
+    end: dt.datetime | None = STREAM_END,
     lateness: str = "0 seconds",
     bucket: str = "15 minutes",
 ) -> DataFrame:
@@ -54,25 +54,28 @@ def user_buckets(
     The log is a boolean (``is_feed``) to keep each state row small.
 
     Rows with ``time`` outside ``[start, end)`` are dropped before the
-    watermark, so unset or far-future clocks never move event time. Rows
-    later than ``lateness`` behind the newest event time are dropped by the
-    watermark.
+    watermark, so unset or far-future clocks never move event time; without an
+    ``end``, rows dated after their arrival are. Each log has its own
+    watermark, ``lateness`` behind its newest event, and the slower log's
+    closes buckets and drops late rows.
     """
-    f = feed.where(C.in_time_range("time", start, end)).select(
+    until = F.col("time") <= F.col("inserted_at") if end is None else F.col("time") < F.lit(C.as_utc(end))
+    wanted = (F.col("time") >= F.lit(C.as_utc(start))) & until
+    f = feed.where(wanted).withWatermark("time", lateness).select(
         F.lit(True).alias("is_feed"),
         "user_id",
         "time",
         (F.col("action") == "view").cast("long").alias("is_view"),
         (F.col("action") == "like").cast("long").alias("is_like"),
     )
-    m = messages.where(C.in_time_range("time", start, end)).select(
+    m = messages.where(wanted).withWatermark("time", lateness).select(
         F.lit(False).alias("is_feed"),
         "user_id",
         "time",
         F.lit(0).cast("long").alias("is_view"),
         F.lit(0).cast("long").alias("is_like"),
     )
-    events = f.unionByName(m).withWatermark("time", lateness)
+    events = f.unionByName(m)
     return events.groupBy(F.window("time", bucket).alias("window"), "is_feed", "user_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.coalesce(F.col("is_view"), F.lit(0))).alias("views"),
@@ -116,12 +119,14 @@ def run_bucket_stream(
     on_buckets: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    end: dt.datetime | None = STREAM_END,
 ):
     """Start the bucket stream writing to ``table``; returns the query.
 
     ``on_buckets(buckets, batch_id)`` runs after each batch's buckets are
     stored (the alert stream judges them there). With ``available_now`` the
-    query processes what is available and stops.
+    query processes what is available and stops. ``end`` is as in
+    :func:`user_buckets`.
     """
 
     def each_batch(per_user: DataFrame, batch_id: int) -> None:
@@ -130,7 +135,7 @@ def run_bucket_stream(
         if on_buckets is not None:
             on_buckets(read_batch(per_user.sparkSession, table, batch_id), batch_id)
 
-    writer = user_buckets(feed, messages, lateness=lateness).writeStream.outputMode("append").foreachBatch(each_batch)
+    writer = user_buckets(feed, messages, end=end, lateness=lateness).writeStream.outputMode("append").foreachBatch(each_batch)
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

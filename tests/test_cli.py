@@ -19,6 +19,6 @@ def test_cli_runs_a_backfill(spark, sf0001, capsys):
 
     main(["daily_slices_backfill", "--data", sf0001, "--first", "2022-12-12", "--last", "2022-12-13"])
     assert "event_date" in capsys.readouterr().out
-    table = sinks.read_table(spark, daily.slice_table(spark, sf0001, "dimension_slices_backfill"), schemas.DIMENSION_SLICES)
+    table = sinks.read_table(spark, daily.slice_table(spark, sf0001), schemas.DIMENSION_SLICES)
     days = {r.event_date for r in table.select("event_date").distinct().collect()}
     assert {dt.date(2022, 12, 12), dt.date(2022, 12, 13)} <= days

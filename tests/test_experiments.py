@@ -112,3 +112,19 @@ def test_false_positive_rate_counts_null_p_values(spark):
     df = spark.createDataFrame([(0, 0.01), (1, 0.05), (2, None), (3, 0.5)], "replicate int, p_value double")
     (r,) = X.false_positive_rate(df).collect()
     assert (r.replicates, r.significant, r.rate) == (4, 2, 0.5)
+
+
+def test_dense_index_is_complete_and_repeatable_on_many_units(spark):
+    """More units than Spark samples to choose range boundaries."""
+    units = spark.range(120_000).selectExpr("cast(id % 2 as int) as exp_group", "id * 7 as user_id", "rand(1) as ctr").repartition(8)
+    indexed = X.dense_index(units, partitions=8)
+    spans = indexed.groupBy("exp_group").agg(F.count("*"), F.count_distinct("idx"), F.min("idx"), F.max("idx")).collect()
+    assert {tuple(r)[1:] for r in spans} == {(60_000, 60_000, 0, 59_999)}
+    runs = [X.aa_pvalues(units, 0, 1, sample_size=50, replicates=20).select("replicate", F.round("p_value", 9)).sort("replicate").collect() for _ in range(2)]
+    assert runs[0] == runs[1]
+
+
+def test_reversed_periods_have_no_units(spark):
+    registry = spark.createDataFrame([(1, "2022-12-02", "2022-12-01", 1, 2)], "experiment_id long, start_date string, end_date string, control_group int, treatment_group int")
+    dated = registry.withColumn("start_date", F.to_date("start_date")).withColumn("end_date", F.to_date("end_date"))
+    assert X.complete_experiments(dated).count() == 0

@@ -55,7 +55,7 @@ def test_backfill_resumes_without_doubling(spark, logs, scratch_dir):
     progress = f"{target}_progress/range={first}_{last}"
     # A finished first chunk and no completion row stand for a run stopped after that chunk.
     daily.load_slices(spark, logs, [first, first + dt.timedelta(days=1)], target)
-    spark.createDataFrame([("r1", first, False), ("r1", first + dt.timedelta(days=1), False)], daily.PROGRESS).write.parquet(progress)
+    spark.createDataFrame([("r1", first + dt.timedelta(days=n), False, dt.datetime(2022, 12, 12)) for n in (0, 1)], daily.PROGRESS).write.parquet(progress)
     resumed = rows(daily.daily_slices_backfill(spark, logs, first, last, target=target, chunk_days=2))
     log = spark.read.parquet(progress)
     assert log.where("run = 'r1' AND complete").count() == 1 and log.where("run = 'r1' AND day = date'2022-12-05'").count() == 1
@@ -115,3 +115,19 @@ def test_dedup_is_idempotent_and_keeps_first_load(spark, odd, scratch_dir):
     assert rows(once) == rows(twice)
     keys = list(ingest.hygiene.FEED_EVENT_COLUMNS)
     assert once.groupBy(*keys).count().where("count > 1").count() == 0
+
+
+def test_backfill_reload_and_nightly_load_share_one_table(spark, logs):
+    day = dt.date(2022, 12, 7)  # one of its rows arrives on the 11th
+    daily.daily_slices_load(spark, logs, day=day)
+    table = daily.slice_table(spark, logs)
+    spark.read.parquet(table).where("false").drop("event_date").write.mode("overwrite").parquet(f"{table}/event_date={day}")
+    assert daily.slices_reload_late_days(spark, logs, dt.datetime(2022, 12, 10), day).count() > 0
+    assert spark.read.parquet(table).where(F.col("event_date") == F.lit(day)).count() > 0
+
+
+def test_resumed_backfill_reloads_days_with_later_arrivals(spark, logs, scratch_dir):
+    target, day = f"{scratch_dir}/backfill", dt.date(2022, 12, 7)
+    done = [("r1", day, False, dt.datetime(2022, 12, 10))]  # loaded empty, before the row of the 11th came
+    spark.createDataFrame(done, daily.PROGRESS).write.parquet(f"{target}_progress/range={day}_{day}")
+    assert daily.daily_slices_backfill(spark, logs, day, day, target=target).count() > 0

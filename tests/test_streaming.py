@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -84,3 +86,23 @@ def test_live_stream_only_drops_late_rows(spark, sf0001, scratch_dir):
         assert joined.where(F.col(f"l.{c}") > F.col(f"b.{c}")).count() == 0
     assert live.groupBy("ts").count().where("count > 1").count() == 0
     assert live.count() > 0
+
+
+def test_a_log_that_is_behind_keeps_its_buckets(spark, scratch_dir):
+    """Two made-up logs in order of time; messages come three files behind the feed."""
+    start = dt.datetime(2022, 12, 20)  # the live stream has no last day
+    feed, messages = f"{scratch_dir}/feed", f"{scratch_dir}/messages"
+    for n in range(12):
+        times = [(start + dt.timedelta(minutes=15 * (2 * n + i // 4) + i % 4),) for i in range(8)]
+        rows = spark.createDataFrame(times, "time timestamp").withColumn("inserted_at", F.col("time"))
+        rows = rows.selectExpr("1L as user_id", "time", "'view' as action", "'iOS' as os", "1 as gender", "20 as age", "1 as exp_group", "inserted_at")
+        rows.coalesce(1).write.parquet(f"{feed}/part={n:03d}")
+        if n >= 3:
+            old = rows.withColumn("time", F.col("time") - F.expr("interval 90 minutes")).withColumn("inserted_at", F.col("time"))
+            old.selectExpr("1L as user_id", "2L as receiver_id", "time", "os", "gender", "age", "inserted_at").coalesce(1).write.parquet(f"{messages}/part={n:03d}")
+    table = f"{scratch_dir}/buckets"
+    B.run_bucket_stream(*streams(spark, scratch_dir), table, f"{scratch_dir}/ck", end=None).awaitTermination()
+    closed = B.read_buckets(spark, table)
+    # Messages span 18 buckets from 00:00; the newest is still open.
+    assert closed.count() == 17
+    assert {(r["views"], r["messages"]) for r in closed.collect()} == {(4, 4)}
