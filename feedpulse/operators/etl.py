@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import columns as C
+from feedpulse.operators.audience import calendar
 from feedpulse.sources.schemas import COUNTERS
 
 USER_KEYS = ("user_id", "event_date", "os", "gender", "age")
@@ -165,6 +166,31 @@ def user_daily_activity(feed: DataFrame, messages: DataFrame, day: dt.date, attr
     return joined.where(F.col("os").isNotNull()).select(*USER_KEYS, *COUNTERS)
 
 
+def slices_audit(feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date, load_delay: dt.timedelta) -> DataFrame:
+    """What the load of each day missed because rows arrived after it.
+
+    One row per date and counter: ``complete`` sums the counter over all rows,
+    ``loaded`` over those inserted before the day's load, which runs
+    ``load_delay`` after the day begins. Days without rows give zeros.
+    """
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    load_time = F.timestamp_seconds(F.unix_date(C.utc_date("time")).cast("long") * 86400 + int(load_delay.total_seconds()))
+    in_time = F.col("inserted_at") < load_time
+
+    def sums(feed_rows: DataFrame, message_rows: DataFrame, name: str) -> DataFrame:
+        activity = user_daily_activity(feed_rows, message_rows, days)
+        totals = activity.groupBy("event_date").agg(*[F.sum(c).alias(c) for c in COUNTERS])
+        return totals.unpivot("event_date", list(COUNTERS), "counter", name)
+
+    every = calendar(feed.sparkSession, first, last).select(
+        F.col("date").alias("event_date"), F.explode(F.array(*[F.lit(c) for c in COUNTERS])).alias("counter")
+    )
+    keys = ["event_date", "counter"]
+    loaded = sums(feed.where(in_time), messages.where(in_time), "loaded")
+    both = every.join(loaded, keys, "left").join(sums(feed, messages, "complete"), keys, "left").fillna(0, ["loaded", "complete"])
+    return both.withColumn("missing_share", 1 - C.ratio("loaded", "complete"))
+
+
 def dimension_slices(activity: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
     """Sum the six counters per date and value of each dimension.
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions import columns as C
 from feedpulse.functions import random as R
-from feedpulse.functions.stats import student_t_p_value, welch_moments, welch_statistics
+from feedpulse.functions.stats import chi_square_p_value, student_t_p_value, welch_moments, welch_statistics
+from feedpulse.operators.spread import join_spread
 
 WELCH_COLUMNS = ("n1", "n2", "mean1", "mean2", "var1", "var2", "t", "df", "p_value")
 
@@ -63,9 +64,11 @@ def experiment_days(experiments: DataFrame) -> DataFrame:
     )
 
 
-def experiment_user_ctr(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+def experiment_user_ctr(feed: DataFrame, experiments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The unit table of every complete experiment, tagged with ``experiment_id``.
 
+    ``by`` splits each unit by further columns of the log, such as platform.
+
     The feed scan keeps the overall span of all periods (pushed to Parquet)
     and is first reduced to likes and views per (group, user, day), a
     map-side combined aggregate. Those user-days join the registry expanded
@@ -76,19 +79,19 @@ def experiment_user_ctr(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     days = experiment_days(experiments)
     span = days.agg(F.min("_date").alias("lo"), F.max("_date").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if span is None or span["n"] == 0:
-        return feed.sparkSession.createDataFrame(
-            [], "experiment_id bigint, exp_group int, user_id bigint, likes bigint, views bigint, ctr double"
-        )
+        unit = "experiment_id bigint, exp_group int, user_id bigint, likes bigint, views bigint, ctr double"
+        attributes = [f"{c} {feed.schema[c].dataType.simpleString()}" for c in by]
+        return feed.sparkSession.createDataFrame([], ", ".join([unit, *attributes]))
     rows = feed.where(C.on_days("time", span["lo"], span["hi"])).withColumn("_date", C.utc_date("time"))
-    user_days = rows.groupBy("exp_group", "user_id", "_date").agg(
+    user_days = rows.groupBy("exp_group", "user_id", "_date", *by).agg(
         C.count_action("like").alias("likes"), C.count_action("view").alias("views")
     )
     joined = user_days.join(days, ["exp_group", "_date"])
-    agg = joined.groupBy("experiment_id", "exp_group", "user_id").agg(
+    agg = joined.groupBy("experiment_id", "exp_group", "user_id", *by).agg(
         F.sum("likes").alias("likes"), F.sum("views").alias("views")
     )
     return agg.withColumn("ctr", C.ratio("likes", "views")).select(
-        "experiment_id", "exp_group", "user_id", "likes", "views", "ctr"
+        "experiment_id", "exp_group", "user_id", "likes", "views", "ctr", *by
     )
 
 
@@ -100,27 +103,26 @@ def group_ctr(units: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return agg.withColumn("ctr", C.ratio("likes", "views"))
 
 
-def linearize(units: DataFrame, control: int | Column, keys: Sequence[str] = ()) -> DataFrame:
+def linearize(units: DataFrame, control: int) -> DataFrame:
     """Adds ``linearized_likes = likes - views * control_ctr`` to every unit.
 
-    ``control_ctr`` is the control group's pooled CTR (per ``keys``), used for
-    both groups. ``control`` is a group id or a column (e.g. the registry's
-    ``control_group`` when units of several experiments are linearized).
+    ``control_ctr`` is the pooled CTR of group ``control``, used for both
+    groups: a single value, read as a scalar subquery.
     """
-    keys = list(keys)
-    ctrl = F.lit(control) if not isinstance(control, Column) else control
-    flagged = units.withColumn("_is_control", F.col("exp_group") == ctrl)
-    control_ctr = C.ratio(
-        F.sum(F.when(F.col("_is_control"), F.col("likes"))), F.sum(F.when(F.col("_is_control"), F.col("views")))
-    ).alias("_control_ctr")
-    if keys:
-        joined = flagged.join(flagged.groupBy(*keys).agg(control_ctr), keys, "left")
-    else:
-        # One rate for all units: a scalar subquery, computed once.
-        joined = flagged.withColumn("_control_ctr", flagged.agg(control_ctr).scalar())
-    return joined.withColumn("linearized_likes", F.col("likes") - F.col("views") * F.col("_control_ctr")).select(
-        *units.columns, "linearized_likes"
-    )
+    rate = units.where(F.col("exp_group") == control).agg(C.ratio(F.sum("likes"), F.sum("views"))).scalar()
+    return units.withColumn("linearized_likes", F.col("likes") - F.col("views") * rate)
+
+
+def linearize_experiments(units: DataFrame, experiments: DataFrame) -> DataFrame:
+    """As :func:`linearize` for units of many experiments, each with its own control's CTR.
+
+    An experiment's users are spread over many join keys, so a large
+    experiment is never gathered into one task.
+    """
+    pooled = group_ctr(units, ["experiment_id"]).withColumnRenamed("exp_group", "control_group")
+    rates = experiments.select("experiment_id", "control_group").join(pooled, ["experiment_id", "control_group"], "left")
+    joined = join_spread(units, rates.select("experiment_id", F.col("ctr").alias("_rate")), ["experiment_id"], "user_id")
+    return joined.withColumn("linearized_likes", F.col("likes") - F.col("views") * F.col("_rate")).drop("_rate")
 
 
 def welch_test(
@@ -152,31 +154,53 @@ def compare_metrics(units: DataFrame, experiments: DataFrame) -> DataFrame:
     """Welch tests of ``ctr`` and ``linearized_likes`` for each experiment.
 
     ``units`` is the unit table tagged with ``experiment_id``; each
-    experiment's own control CTR linearizes its likes.
+    experiment's own control CTR ``r`` linearizes its likes. The test needs
+    only the mean and variance of ``likes - r * views``, which follow from the
+    moments of likes and views, so the users are reduced to one row per group
+    before anything is joined.
     """
-    registry = experiments.select("experiment_id", "control_group", "treatment_group")
-    tagged = units.join(registry, "experiment_id")
-    lin = linearize(tagged, F.col("control_group"), keys=["experiment_id"])
-    long = lin.select(
-        "experiment_id",
-        "control_group",
-        "treatment_group",
-        "exp_group",
-        F.explode(
-            F.array(
-                F.struct(F.lit("ctr").alias("metric"), F.col("ctr").alias("value")),
-                F.struct(F.lit("linearized_likes").alias("metric"), F.col("linearized_likes").alias("value")),
-            )
-        ).alias("_m"),
-    ).select("experiment_id", "control_group", "treatment_group", "exp_group", "_m.metric", "_m.value")
-    tests = welch_test(
-        long,
-        "value",
-        F.col("control_group"),
-        F.col("treatment_group"),
-        keys=["experiment_id", "metric", "control_group", "treatment_group"],
+    likes, views = F.col("likes").cast("double"), F.col("views").cast("double")
+    moments = units.groupBy("experiment_id", "exp_group").agg(
+        C.ratio(F.sum("likes"), F.sum("views")).alias("rate"),
+        F.struct(F.count("ctr").alias("n"), F.avg("ctr").alias("mean"), F.var_samp("ctr").alias("var")).alias("ctr"),
+        F.count(F.lit(1)).alias("n"),
+        F.avg(likes).alias("likes"),
+        F.avg(views).alias("views"),
+        F.var_samp(likes).alias("var_likes"),
+        F.var_samp(views).alias("var_views"),
+        F.covar_samp(likes, views).alias("covar"),
+    )
+    keys = ["experiment_id", "control_group", "treatment_group"]
+    group = F.struct(*[c for c in moments.columns if c != "experiment_id"])
+    pairs = (
+        moments.join(experiments.select(*keys), "experiment_id")
+        .groupBy(*keys)
+        .agg(
+            F.max(F.when(F.col("exp_group") == F.col("control_group"), group)).alias("control"),
+            F.max(F.when(F.col("exp_group") == F.col("treatment_group"), group)).alias("treatment"),
+        )
     )
-    return tests.select("experiment_id", "metric", "control_group", "treatment_group", *WELCH_COLUMNS)
+    rate = F.col("control.rate")
+
+    def linearized(side: Column) -> Column:
+        scale = side["var_likes"] + rate * rate * side["var_views"]
+        var = scale - 2 * rate * side["covar"]
+        # Below the rounding error of its terms, the variance is zero.
+        var = F.when(var > 1e-12 * scale, var).when(var.isNotNull(), F.lit(0.0))
+        return F.struct(F.when(rate.isNotNull(), side["n"]).alias("n"), (side["likes"] - rate * side["views"]).alias("mean"), var.alias("var"))
+
+    control, treatment = F.col("control"), F.col("treatment")
+    tests = F.array(
+        F.struct(F.lit("ctr").alias("metric"), control["ctr"].alias("a"), treatment["ctr"].alias("b")),
+        F.struct(F.lit("linearized_likes").alias("metric"), linearized(control).alias("a"), linearized(treatment).alias("b")),
+    )
+    sides = [
+        F.coalesce(F.col(f"t.{side}.n"), F.lit(0)).alias(f"n{i}") if field == "n" else F.col(f"t.{side}.{field}").alias(f"{field}{i}")
+        for field in ("n", "mean", "var")
+        for i, side in enumerate("ab", 1)
+    ]
+    both = pairs.select(*keys, F.explode(tests).alias("t")).select(*keys, "t.metric", *sides)
+    return with_welch(both).select("experiment_id", "metric", "control_group", "treatment_group", *WELCH_COLUMNS)
 
 
 class GroupTooSmall(ValueError):
@@ -310,15 +334,25 @@ def poisson_bootstrap(
     so draws do not depend on partitioning or retries; each task adds its
     classes up per (group, replicate) before the shuffle.
     """
+    return bootstrap_classes(unit_classes(units, keys), replicates, seed, keys, partitions)
+
+
+def unit_classes(units: DataFrame, keys: Sequence[str] = ("exp_group",)) -> DataFrame:
+    """Units counted (``members``) per distinct likes and views of each group."""
+    return units.groupBy(*keys, "likes", "views").agg(F.count(F.lit(1)).alias("members"))
+
+
+def bootstrap_classes(
+    classes: DataFrame, replicates: int, seed: int, keys: Sequence[str] = ("exp_group",), partitions: int | None = None
+) -> DataFrame:
+    """The replicates of :func:`poisson_bootstrap` from the counts of :func:`unit_classes`."""
     import numpy as np
     import pandas as pd
 
     keys = list(keys)
-    spark = units.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
-    classes = units.groupBy(*keys, "likes", "views").agg(F.count(F.lit(1)).alias("members"))
+    parts = partitions or classes.sparkSession.sparkContext.defaultParallelism
     classes = classes.withColumn("class_seed", R.hash64(seed, *[F.col(c) for c in keys], F.col("likes"), F.col("views")))
-    key_types = {f.name: f.dataType.simpleString() for f in units.schema.fields if f.name in keys}
+    key_types = {f.name: f.dataType.simpleString() for f in classes.schema.fields if f.name in keys}
     schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + ["replicate int", "_likes bigint", "_views bigint"])
 
     def draw(batches):
@@ -340,3 +374,137 @@ def poisson_bootstrap(
     partial = classes.repartition(parts).mapInPandas(draw, schema)
     agg = partial.groupBy(*keys, "replicate").agg(F.sum("_likes").alias("_likes"), F.sum("_views").alias("_views"))
     return agg.select(*keys, "replicate", C.ratio("_likes", "_views").alias("ctr"))
+
+
+def ctr_difference(
+    units: DataFrame, experiments: DataFrame, replicates: int = 2000, seed: int = 1234, level: float = 0.95
+) -> DataFrame:
+    """Treatment minus control pooled CTR of each experiment, with a bootstrap interval.
+
+    ``lo`` and ``hi`` bound the central ``level`` of the replicate differences.
+    Replicates without views in a group are skipped; an experiment without
+    units keeps its row, with NULL rates.
+    """
+    from feedpulse.sources.sinks import durable
+
+    keys = ["experiment_id", "exp_group"]
+    classes = durable(unit_classes(units, keys))
+    pooled = classes.groupBy(*keys).agg(
+        C.ratio(F.sum(F.col("likes") * F.col("members")), F.sum(F.col("views") * F.col("members"))).alias("ctr")
+    )
+    replicated = bootstrap_classes(classes, replicates, seed, keys)
+    rates = pooled.withColumn("replicate", F.lit(None).cast("int")).unionByName(replicated)
+    pairs = ["experiment_id", "control_group", "treatment_group"]
+    registry = experiments.select(*pairs)
+    sides = (
+        rates.join(registry, "experiment_id")
+        .groupBy(*pairs, "replicate")
+        .agg(
+            F.max(F.when(F.col("exp_group") == F.col("control_group"), F.col("ctr"))).alias("control_ctr"),
+            F.max(F.when(F.col("exp_group") == F.col("treatment_group"), F.col("ctr"))).alias("treatment_ctr"),
+        )
+        .withColumn("difference", F.col("treatment_ctr") - F.col("control_ctr"))
+    )
+    measured = F.col("replicate").isNull()
+    drawn = F.when(~measured, F.col("difference"))
+    tail = (1 - level) / 2
+    found = sides.groupBy(*pairs).agg(
+        *[F.max(F.when(measured, F.col(c))).alias(c) for c in ("control_ctr", "treatment_ctr", "difference")],
+        F.percentile(drawn, tail).alias("lo"),
+        F.percentile(drawn, 1 - tail).alias("hi"),
+    )
+    return registry.join(found, pairs, "left")
+
+
+def split_balance(feed: DataFrame, experiments: DataFrame, attributes: Sequence[str] = ("os", "gender", "age")) -> DataFrame:
+    """Chi-square checks of each experiment's split: equal sizes, and the same mix of attributes.
+
+    Row ``users`` compares the sizes of the two groups. Each attribute's row
+    tests whether both groups have the same share of every value; a user
+    counts once per group under each value on their rows, NULL being a value.
+    A mix is not tested (NULL) if a group is empty or only one value occurs.
+    """
+    registry = experiments.select("experiment_id", "control_group", "treatment_group")
+    values = [F.struct(F.lit("users").alias("dimension"), F.lit(None).cast("string").alias("value"))]
+    values += [F.struct(F.lit(a).alias("dimension"), F.col(a).cast("string").alias("value")) for a in attributes]
+    seen = (
+        experiment_user_ctr(feed, experiments, by=attributes)
+        .select("experiment_id", "exp_group", "user_id", F.explode(F.array(*values)).alias("v"))
+        .groupBy("experiment_id", "v.dimension", "v.value", "user_id")
+        .agg(F.collect_set("exp_group").alias("groups"))
+    )
+    # Users alike in dimension, value and groups are counted before the registry is joined.
+    alike = seen.groupBy("experiment_id", "dimension", "value", F.sort_array("groups").alias("groups")).agg(F.count(F.lit(1)).alias("users"))
+    in_control = F.array_contains("groups", F.col("control_group"))
+    in_treatment = F.array_contains("groups", F.col("treatment_group"))
+    counts = (
+        alike.join(registry, "experiment_id")
+        .groupBy("experiment_id", "dimension", "value")
+        .agg(*[
+            F.sum(F.when(c, F.col("users")).otherwise(0)).alias(n)
+            for n, c in (("o1", in_control), ("o2", in_treatment), ("both", in_control & in_treatment))
+        ])
+    )
+    table = Window.partitionBy("experiment_id", "dimension")
+    n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
+    gap = F.col("o1") * n2 - F.col("o2") * n1
+    tests = (
+        counts.withColumn("n1", F.sum("o1").over(table))
+        .withColumn("n2", F.sum("o2").over(table))
+        .groupBy("experiment_id", "dimension", "n1", "n2")
+        .agg(
+            F.sum(F.try_divide(gap * gap, n1 * n2 * (F.col("o1") + F.col("o2")))).alias("mix"),
+            (F.count(F.lit(1)) - 1).cast("int").alias("values"),
+            F.max("both").alias("both"),
+        )
+    )
+    sizes = F.col("dimension") == "users"
+    testable = (F.col("n1") > 0) & (F.col("n2") > 0) & (F.col("values") > 0)
+    judged = tests.select(
+        "experiment_id",
+        "dimension",
+        *[
+            F.max(F.when(sizes, F.col(c))).over(Window.partitionBy("experiment_id")).alias(name)
+            for c, name in (("n1", "control_users"), ("n2", "treatment_users"), ("both", "users_in_both"))
+        ],
+        F.when(sizes, (n1 - n2) * (n1 - n2) / (n1 + n2)).when(testable, F.col("mix")).alias("chi2"),
+        F.when(sizes, F.lit(1)).when(testable, F.col("values")).alias("df"),
+    )
+    return judged.withColumn("p_value", chi_square_p_value(F.col("chi2"), F.col("df")))
+
+
+# Standard normal quantiles of a two-sided test at level 0.05 with power 0.8.
+SIGNIFICANCE_QUANTILE = 1.959964
+POWER_QUANTILE = 0.841621
+
+
+def duration_plan(feed: DataFrame, last: dt.date, longest: int = 28, control: int = 0) -> DataFrame:
+    """The smallest change each run length could detect, for user CTR and likes per user.
+
+    Takes the users of group ``control`` over the 1 to ``longest`` days ending
+    with ``last``. The log is scanned once: each user's totals are summed day
+    by day, going back from ``last``, and stand for every length up to their
+    next active day.
+    """
+    rows = feed.where(C.on_days("time", last - dt.timedelta(days=longest - 1), last) & (F.col("exp_group") == control))
+    length = (F.datediff(F.lit(last), C.utc_date("time")) + 1).alias("length")
+    by_day = rows.groupBy("user_id", length).agg(C.count_action("like").alias("likes"), C.count_action("view").alias("views"))
+    back = Window.partitionBy("user_id").orderBy("length")
+    until = F.coalesce(F.lead("length").over(back) - 1, F.lit(longest))
+    totals = by_day.select(
+        F.sum("likes").over(back).alias("likes"), F.sum("views").over(back).alias("views"), F.sequence("length", until).alias("lengths")
+    )
+    series = F.array(
+        F.struct(F.lit("ctr").alias("metric"), C.ratio("likes", "views").alias("value")),
+        F.struct(F.lit("likes").alias("metric"), F.col("likes").cast("double").alias("value")),
+    )
+    values = totals.select("lengths", F.explode(series).alias("s")).select(F.explode("lengths").alias("days"), "s.*")
+    moments = values.groupBy("metric", "days").agg(
+        F.count("value").alias("users"), F.avg("value").alias("mean"), F.var_samp("value").alias("variance")
+    )
+    grid = feed.sparkSession.range(1, longest + 1).select(
+        F.explode(F.array(F.lit("ctr"), F.lit("likes"))).alias("metric"), F.col("id").cast("int").alias("days")
+    )
+    out = grid.join(moments, ["metric", "days"], "left").fillna(0, ["users"])
+    detectable = (SIGNIFICANCE_QUANTILE + POWER_QUANTILE) * F.sqrt(F.try_divide(2 * F.col("variance"), F.col("users")))
+    return out.withColumn("detectable", detectable).withColumn("relative", C.ratio("detectable", "mean"))

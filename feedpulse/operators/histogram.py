@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.operators.quantiles import exact_quantiles
+from feedpulse.operators.spread import join_spread
 from feedpulse.sources.sinks import durable
 
 
@@ -44,14 +45,15 @@ def bin_layout(df: DataFrame, value: str, scope: Sequence[str] = (), bins: int |
     return extent
 
 
-def _attach(df: DataFrame, per_scope: DataFrame, scope: list[str]) -> DataFrame:
+def _attach(df: DataFrame, per_scope: DataFrame, scope: list[str], spread_by: str | None = None) -> DataFrame:
     """Adds the columns of ``per_scope`` (one row per scope) to each row of ``df``.
 
     With no scope the single row is read as a scalar subquery, so no join is
-    planned.
+    planned. ``spread_by`` names a column that spreads a scope's many rows
+    over the tasks of the join.
     """
     if scope:
-        return df.join(per_scope, scope)
+        return join_spread(df, per_scope, scope, spread_by) if spread_by else df.join(per_scope, scope)
     fields = [c for c in per_scope.columns]
     row = per_scope.select(F.struct(*fields).alias("_s")).scalar()
     return df.select("*", *[row.getField(c).alias(c) for c in fields])
@@ -79,8 +81,8 @@ def histogram(
     # One row per scope, read by both the binning and the bin grid: computed once.
     layout = durable(bin_layout(df, value, scope, bins))
 
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    placed = _attach(vals, layout, scope)
+    vals = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    placed = _attach(vals, layout, scope, spread_by="_v")
     span = F.col("hi_edge") - F.col("lo_edge")
     raw = F.floor((F.col("_v") - F.col("lo_edge")) * (F.col("bins") / span)).cast("int")
     b0 = F.when(span > 0, F.least(raw, F.col("bins") - 1)).otherwise(F.lit(0))
@@ -92,7 +94,7 @@ def histogram(
         .when((F.col("_v") >= _edge(F.col("_b0") + 1)) & (F.col("_b0") != F.col("bins") - 1), F.col("_b0") + 1)
         .otherwise(F.col("_b0")),
     )
-    counts = placed.groupBy(*keys, (F.col("_b0") + 1).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = placed.groupBy(*keys, (F.col("_b0") + 1).alias("bin")).agg(F.sum("_n").alias("count"))
 
     grid = _attach(df.select(*keys).distinct(), layout, scope) if keys else layout
     grid = grid.withColumn("bin", F.explode(F.sequence(F.lit(1), F.col("bins"))))

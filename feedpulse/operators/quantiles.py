@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.operators.spread import join_spread
 from feedpulse.sources.sinks import durable
 
 
@@ -74,14 +75,15 @@ def exact_quantiles(
         tagged = rows.withColumn("_zone", zone).withColumn("_val", F.when(F.col("_zone") == 0, F.col("_v")))
         # The bracket's own columns depend only on (keys, _i); carrying them
         # through the grouping saves joining the brackets back.
-        counted = tagged.groupBy(*keys, "_i", "n", "_r0", "_r1", "_frac", "_zone", "_val").agg(F.count(F.lit(1)).alias("_c"))
+        counted = tagged.groupBy(*keys, "_i", "n", "_r0", "_r1", "_frac", "_zone", "_val").agg(F.sum("_members").alias("_c"))
         w = Window.partitionBy(*keys, "_i").orderBy("_zone", "_val").rowsBetween(Window.unboundedPreceding, 0)
         return counted.withColumn("_end", F.sum("_c").over(w) - 1).withColumn("_start", F.col("_end") - F.col("_c") + 1)
 
-    # Each value meets the bracket of every wanted quantile through an
-    # equi-join on the quantile index (and the group keys).
-    per_quantile = vals.withColumn("_i", F.explode(F.array(*[F.lit(i) for i in range(k)])))
-    joined = per_quantile.join(brackets, [*keys, "_i"], "inner")
+    # Each distinct value meets the bracket of every wanted quantile through an
+    # equi-join on the quantile index (and the group keys), spread by value.
+    distinct = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_members"))
+    per_quantile = distinct.withColumn("_i", F.explode(F.array(*[F.lit(i) for i in range(k)])))
+    joined = join_spread(per_quantile, brackets, [*keys, "_i"], "_v")
     first = ranked(
         joined,
         F.when(F.col("_v") < F.col("_lo"), F.lit(-1)).when(F.col("_v") > F.col("_hi"), F.lit(1)).otherwise(F.lit(0)),

@@ -86,6 +86,17 @@ def dimension_slices_any(spark: SparkSession, data_dir: str, day: dt.date = DAY)
     return dimension_slices(spark, data_dir, day, attribution="any_activity")
 
 
+def slices_audit(
+    spark: SparkSession,
+    data_dir: str,
+    first: dt.date = HISTORY_FIRST,
+    last: dt.date = HISTORY_LAST,
+    load_delay: dt.timedelta = dt.timedelta(days=1, hours=23),
+) -> DataFrame:
+    """How much of each day's counters the nightly load missed; it runs at 23:00 UTC of the next day."""
+    return etl.slices_audit(tables.read_feed(spark, data_dir), tables.read_messages(spark, data_dir), first, last, load_delay)
+
+
 def slices_for_days(feed: DataFrame, messages: DataFrame, days: list[dt.date]) -> DataFrame:
     """Slices of several days in one plan: one scan of each log over the
     covering date range, every step keyed by ``event_date``."""

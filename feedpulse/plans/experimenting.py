@@ -84,6 +84,25 @@ def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.compare_metrics(units, registry)
 
 
+def ab_ctr_difference(spark: SparkSession, data_dir: str, replicates: int = 2000, seed: int = 1234) -> DataFrame:
+    """Difference of pooled CTR between the groups of every A/B experiment, with its 95% bootstrap interval."""
+    units, _ = _ab_units(spark, data_dir)
+    planned = tables.read_experiments(spark, data_dir).where(F.col("kind") == "ab")
+    planned = planned.dropna(subset=["start_date", "end_date", "control_group", "treatment_group"])
+    return X.ctr_difference(units, planned, replicates, seed)
+
+
+def experiment_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group sizes, users seen in both groups and chi-square checks of every experiment's split."""
+    registry = X.complete_experiments(tables.read_experiments(spark, data_dir))
+    return X.split_balance(tables.read_feed(spark, data_dir), registry)
+
+
+def experiment_duration_plan(spark: SparkSession, data_dir: str, last: dt.date = dt.date(2022, 12, 13), longest: int = 28) -> DataFrame:
+    """The smallest change in user CTR and likes per user that runs of 1 to ``longest`` days could detect."""
+    return X.duration_plan(tables.read_feed(spark, data_dir), last, longest)
+
+
 def aa_pvalues(
     spark: SparkSession,
     data_dir: str,
@@ -142,9 +161,7 @@ def _ab_histograms(units: DataFrame, registry: DataFrame) -> DataFrame:
 
 def _ab_values(units: DataFrame, registry: DataFrame) -> DataFrame:
     """Unit values of CTR and linearized likes per A/B experiment, in long form."""
-    tagged = units.join(registry.select("experiment_id", "control_group"), "experiment_id")
-    lin = X.linearize(tagged, F.col("control_group"), keys=["experiment_id"])
-    return lin.select(
+    return X.linearize_experiments(units, registry).select(
         "experiment_id",
         "exp_group",
         F.explode(

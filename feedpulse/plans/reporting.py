@@ -23,11 +23,12 @@ from pyspark.sql.types import (
 )
 
 from feedpulse.functions import columns as C
-from feedpulse.operators import reports
+from feedpulse.operators import audience, reports
 from feedpulse.sources import sinks, tables
 
 AS_OF = dt.datetime(2022, 12, 14, 11, 0, tzinfo=C.UTC)
 DAYS = 7
+HISTORY = (dt.date(2022, 10, 24), dt.date(2022, 12, 14))
 
 FEED_MESSAGE = StructType(
     [
@@ -119,6 +120,20 @@ def report_series(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
     )
 
 
+def _active_days(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
+    return audience.active_days(tables.read_feed(spark, data_dir), tables.read_messages(spark, data_dir), first, last)
+
+
+def audience_growth(spark: SparkSession, data_dir: str, first: dt.date = HISTORY[0], last: dt.date = HISTORY[1]) -> DataFrame:
+    """Daily, weekly and monthly active users with the new, returned and lost users behind each change."""
+    return audience.audience_growth(_active_days(spark, data_dir, first, last), first, last)
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str, first: dt.date = HISTORY[0], last: dt.date = HISTORY[1]) -> DataFrame:
+    """How many of each day's new users were active again on every later day."""
+    return audience.retention_cohorts(_active_days(spark, data_dir, first, last), last)
+
+
 def outbox_folder(spark: SparkSession, data_dir: str, report: str) -> str:
     """The outbox table of one report (one schema per report)."""
     return f"{sinks.dataset_folder(spark, data_dir)}/outbox_{report}"
