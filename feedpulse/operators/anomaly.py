@@ -160,18 +160,21 @@ def seasonal_bands(series: DataFrame, a: float = 3.0, n: int = 5, period: int =
     return out.drop("_recent", "_earlier")
 
 
-def judge(series: DataFrame, a: float = 3.0, n: int = 5, period: int = 96, keys: Sequence[str] = ("metric",), latest_only: bool = True) -> DataFrame:
+def judge(series: DataFrame, a: float = 3.0, n: int = 5, period: int = 96, keys: Sequence[str] = ("metric",), latest_only: bool = True, with_base: bool = False) -> DataFrame:
     """The two-stage verdict per row: ``detector, value, compared_to, deviation``.
 
     ``iqr`` fires first and compares with the previous row; ``seasonal`` is
     tried only where ``iqr`` is silent and compares with the row one period
     back. Only firing rows are returned; ``latest_only`` keeps each series'
-    last row. Bands look only at rows up to the judged one.
+    last row. Bands look only at rows up to the judged one. ``with_base`` adds
+    ``base_ts``, the time of the row that gave ``compared_to``.
     """
     w = _series_window(keys)
     iqr = iqr_bands(series, a, n, keys).select(*keys, "ts", "value", F.col("is_anomaly").alias("_iqr"))
     both = seasonal_bands(iqr, a, n, period, keys).withColumnRenamed("is_anomaly", "_seasonal")
     both = both.withColumn("_prev", F.lag("value", 1).over(w)).withColumn("_day", F.lag("value", period).over(w))
+    if with_base:
+        both = both.withColumn("_prev_ts", F.lag("ts", 1).over(w)).withColumn("_day_ts", F.lag("ts", period).over(w))
     if latest_only:
         both = both.withColumn("_last", F.max("ts").over(Window.partitionBy(*keys))).where(F.col("ts") == F.col("_last"))
     detector = F.when(F.col("_iqr"), F.lit("iqr")).when(F.col("_seasonal"), F.lit("seasonal"))
@@ -179,7 +182,8 @@ def judge(series: DataFrame, a: float = 3.0, n: int = 5, period: int = 96, keys:
     compared = F.when(F.col("detector") == "iqr", F.col("_prev")).otherwise(F.col("_day"))
     fired = fired.withColumn("compared_to", compared)
     deviation = F.when((F.col("compared_to") != 0), F.abs(F.lit(1.0) - F.col("value") / F.col("compared_to")))
-    return fired.select(*keys, "ts", "detector", "value", "compared_to", deviation.alias("deviation"))
+    base = [F.when(F.col("detector") == "iqr", F.col("_prev_ts")).otherwise(F.col("_day_ts")).alias("base_ts")] if with_base else []
+    return fired.select(*keys, "ts", "detector", "value", "compared_to", deviation.alias("deviation"), *base)
 
 
 def alert_text(metric: Column = None) -> Column:
@@ -221,3 +225,38 @@ def alert_series(series: DataFrame, alerts: DataFrame, a: float = 3.0, n: int =
         F.when(is_iqr, F.col("low")).alias("low"),
         F.when(~is_iqr, F.col("_day")).alias("yesterday"),
     )
+
+
+def alert_breakdown(feed: DataFrame, messages: DataFrame, alerts: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """How much each platform, gender, age and experiment group moved between an alert's two buckets.
+
+    ``alerts`` are verdicts of :func:`judge` with ``base_ts``, on buckets of
+    ``[start, end)``. One row per alert, dimension and value seen in either
+    bucket: the metric of only that value's rows in ``ts`` (``value``) and in
+    ``base_ts`` (``base``). Messages have no experiment group.
+    """
+    now, before = [F.struct(F.col(c).alias("bucket"), F.lit(c == "ts").alias("is_now")) for c in ("ts", "base_ts")]
+    keys = ["metric", "ts", "detector", "base_ts"]
+    sides = alerts.select(*keys, F.explode(F.array(now, before)).alias("s")).select(*keys, "s.*")
+    # At most one row per bucket of the range, however many events it holds.
+    buckets = F.broadcast(sides.select("bucket").distinct())
+
+    def by_value(log: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+        text = {"gender": C.gender_label("gender")}
+        values = [F.struct(F.lit(d).alias("dimension"), text.get(d, F.col(d).cast("string")).alias("dimension_value")) for d in dimensions]
+        rows = log.where(C.in_time_range("time", start, end)).withColumn("bucket", C.bucket_start("time"))
+        return rows.join(buckets, "bucket", "left_semi").withColumn("_d", F.explode(F.array(*values))).select("*", "_d.*")
+
+    dimension = ["dimension", "dimension_value"]
+    by = ["os", "gender", "age"]
+    f = feed_buckets(by_value(feed, [*by, "exp_group"]), start, end, dimension).withColumn("ctr", C.ratio("likes", "views"))
+    m = message_buckets(by_value(messages, by), start, end, dimension)
+    parts = to_long(f, dimension, ["feed_users", "views", "likes", "ctr"]).unionByName(to_long(m, dimension, ["message_users", "messages"]))
+    pairs = sides.join(parts.withColumnRenamed("ts", "bucket"), ["metric", "bucket"]).groupBy(*keys, *dimension)
+    moved = pairs.agg(
+        F.max(F.when(F.col("is_now"), F.col("value"))).alias("value"), F.max(F.when(~F.col("is_now"), F.col("value"))).alias("base")
+    )
+    # A count without rows is 0; a rate without views stays unknown.
+    absent = F.when(F.col("metric") != "ctr", F.lit(0.0))
+    full = moved.withColumn("value", F.coalesce("value", absent)).withColumn("base", F.coalesce("base", absent))
+    return full.select("metric", "ts", "detector", "base_ts", *dimension, "value", "base", (F.col("value") - F.col("base")).alias("change"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import columns as C
@@ -58,32 +58,58 @@ def feed_headline(kpis: DataFrame) -> DataFrame:
     return latest.select("date", "users", "views", "likes", "ctr", text.alias("text"))
 
 
-def user_presence(feed: DataFrame, messages: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
-    """One row per (date, user) active in either service, with presence flags.
+def daily_totals(feed: DataFrame, messages: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
+    """Everything both reports show, as one row per date from one scan of each log.
 
-    Feed activity is any feed row; messenger activity is sending. The two logs
-    are tagged and unioned, then reduced once per (date, user), so no full
-    outer join is needed.
+    The two logs are tagged and unioned, reduced once per (date, user), which
+    tells users of the feed, of the messenger (senders) and of both apart, and
+    then summed per date. :func:`kpis_of`, :func:`segments_of` and
+    :func:`activity_of` read the single tables from it.
     """
-    feed_side = _window(feed, as_of, days).select("date", "user_id", F.lit(True).alias("in_feed"), F.lit(False).alias("in_messages"))
-    msg_side = _window(messages, as_of, days).select("date", "user_id", F.lit(False).alias("in_feed"), F.lit(True).alias("in_messages"))
-    return (
-        feed_side.unionByName(msg_side)
-        .groupBy("date", "user_id")
-        .agg(F.bool_or("in_feed").alias("in_feed"), F.bool_or("in_messages").alias("in_messages"))
+    zero = F.lit(0).cast("long")
+    feed_side = _window(feed, as_of, days).select(
+        "date", "user_id", F.lit(1).cast("long").alias("posts"), _is("view").alias("views"), _is("like").alias("likes"), zero.alias("messages")
+    )
+    message_side = _window(messages, as_of, days).select(
+        "date", "user_id", zero.alias("posts"), zero.alias("views"), zero.alias("likes"), F.lit(1).cast("long").alias("messages")
+    )
+    counts = ("posts", "views", "likes", "messages")
+    per_user = feed_side.unionByName(message_side).groupBy("date", "user_id").agg(*[F.sum(c).alias(c) for c in counts])
+    in_feed, in_messages = F.col("posts") > 0, F.col("messages") > 0
+    return per_user.groupBy("date").agg(
+        F.count_if(in_feed & ~in_messages).alias("feed"),
+        F.count_if(in_messages & ~in_feed).alias("messenger"),
+        F.count_if(in_feed & in_messages).alias("both"),
+        *[F.sum(c).alias(c) for c in counts[1:]],
     )
 
 
-def audience_segments(feed: DataFrame, messages: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
+def _is(action: str) -> Column:
+    return F.when(F.col("action") == action, 1).otherwise(0).cast("long")
+
+
+def kpis_of(totals: DataFrame) -> DataFrame:
+    """The feed KPIs of :func:`daily_totals`, as :func:`daily_feed_kpis` gives them."""
+    users = F.col("feed") + F.col("both")
+    return totals.where(users > 0).select("date", users.alias("users"), "views", "likes", C.ratio("likes", "views").alias("ctr"))
+
+
+def segments_of(totals: DataFrame) -> DataFrame:
     """Users per date of the feed only (``feed``), the messenger only
-    (``messages``) and both (``both``); segments are mutually exclusive."""
-    presence = user_presence(feed, messages, as_of, days)
-    app = (
-        F.when(F.col("in_feed") & F.col("in_messages"), F.lit("both"))
-        .when(F.col("in_feed"), F.lit("feed"))
-        .otherwise(F.lit("messages"))
-    )
-    return presence.groupBy("date", app.alias("app")).agg(F.count(F.lit(1)).alias("users"))
+    (``messages``) and both (``both``), from :func:`daily_totals`."""
+    sizes = totals.select("date", "feed", F.col("messenger").alias("messages"), "both")
+    return sizes.unpivot("date", ["feed", "messages", "both"], "app", "users").where("users > 0")
+
+
+def activity_of(totals: DataFrame) -> DataFrame:
+    """The totals of :func:`daily_totals` for dates present in both logs, as :func:`daily_activity` gives them."""
+    in_both = (F.col("feed") + F.col("both") > 0) & (F.col("messenger") + F.col("both") > 0)
+    return totals.where(in_both).select("date", "views", "likes", "messages")
+
+
+def audience_segments(feed: DataFrame, messages: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
+    """Users of one or both services per date; segments are mutually exclusive."""
+    return segments_of(daily_totals(feed, messages, as_of, days))
 
 
 def daily_activity(feed: DataFrame, messages: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:

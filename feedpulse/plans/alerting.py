@@ -141,6 +141,15 @@ def alert_digest(
     )
 
 
+def alert_breakdown(
+    spark: SparkSession, data_dir: str, start: dt.datetime = HISTORY_START, end: dt.datetime = HISTORY_END
+) -> DataFrame:
+    """Which users moved each alert of the history: every dimension value's change between the compared buckets."""
+    series = anomaly.to_long(bucket_metrics_history(spark, data_dir, start, end))
+    alerts = sinks.durable(anomaly.judge(series, latest_only=False, with_base=True))
+    return anomaly.alert_breakdown(*_logs(spark, data_dir), alerts, start, end)
+
+
 def segment_bucket_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The alert run's metrics per operating system (rows with a known os)."""
     start, end = anomaly.alert_range(as_of)

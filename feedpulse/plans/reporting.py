@@ -102,22 +102,21 @@ def daily_activity(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_O
     return reports.daily_activity(tables.read_feed(spark, data_dir), tables.read_messages(spark, data_dir), as_of, days)
 
 
+def _daily_totals(spark: SparkSession, data_dir: str, as_of: dt.datetime, days: int) -> DataFrame:
+    """One stored row per day, read by every table of a report."""
+    return sinks.durable(reports.daily_totals(tables.read_feed(spark, data_dir), tables.read_messages(spark, data_dir), as_of, days))
+
+
 def app_headline(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, days: int = DAYS) -> DataFrame:
     """The app report's headline row for the latest day."""
-    feed, messages = tables.read_feed(spark, data_dir), tables.read_messages(spark, data_dir)
-    return reports.app_headline(
-        reports.audience_segments(feed, messages, as_of, days), reports.daily_activity(feed, messages, as_of, days)
-    )
+    totals = _daily_totals(spark, data_dir, as_of, days)
+    return reports.app_headline(reports.segments_of(totals), reports.activity_of(totals))
 
 
 def report_series(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, days: int = DAYS) -> DataFrame:
     """All ten chart lines of both reports as one long table."""
-    feed, messages = tables.read_feed(spark, data_dir), tables.read_messages(spark, data_dir)
-    return reports.report_series(
-        reports.daily_feed_kpis(feed, as_of, days),
-        reports.audience_segments(feed, messages, as_of, days),
-        reports.daily_activity(feed, messages, as_of, days),
-    )
+    totals = _daily_totals(spark, data_dir, as_of, days)
+    return reports.report_series(reports.kpis_of(totals), reports.segments_of(totals), reports.activity_of(totals))
 
 
 def _active_days(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
@@ -174,9 +173,8 @@ def app_daily_report(
 ) -> DataFrame:
     """The daily app report job: segments, activity, headline and chart data, delivered once per run."""
     as_of = C.as_utc(as_of)
-    feed, messages = tables.read_feed(spark, data_dir), tables.read_messages(spark, data_dir)
-    segments = sinks.durable(reports.audience_segments(feed, messages, as_of, DAYS))
-    activity = sinks.durable(reports.daily_activity(feed, messages, as_of, DAYS))
+    totals = _daily_totals(spark, data_dir, as_of, DAYS)
+    segments, activity = reports.segments_of(totals), reports.activity_of(totals)
     headline = reports.app_headline(segments, activity)
     series = reports.report_series(None, segments, activity)
     delivered = _deliver(

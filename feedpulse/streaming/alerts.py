@@ -1,11 +1,10 @@
 """The alert job as one continuous stream.
 
-Closed buckets from :mod:`feedpulse.streaming.buckets` are stored as the
-detector history. Each micro-batch then judges only its new buckets, with
-the two-stage check over the stored series up to each of them: the rows a
-verdict needs (the last ``period + n`` buckets before the new ones, and the
-new ones) are read from the history table, which holds a few hundred rows
-per metric and day. Alerts are written to the outbox partition of the batch,
+Closed buckets from :mod:`feedpulse.streaming.buckets` are judged once, by
+the two-stage check over the series up to each of them. The rows a verdict
+needs besides the new buckets are the last ``period + n`` before them; each
+micro-batch leaves these for the next one, so its cost does not grow with the
+stored history. Alerts are written to the outbox partition of the batch,
 replacing it on replay, so a verdict is delivered once and never reopened.
 """
 
@@ -34,20 +33,14 @@ ALERTS = StructType(
 )
 
 
-def judge_new_buckets(
-    history: DataFrame, new: DataFrame, a: float = 3.0, n: int = 5, period: int = 96
-) -> DataFrame:
-    """Alerts for the buckets of ``new``, judged against ``history`` (which
-    already contains them) with only rows up to each judged bucket."""
-    first_new = new.agg(F.min("ts").alias("first")).first()["first"]
-    if first_new is None:
-        return new.sparkSession.createDataFrame([], ALERTS)
-    # Positions count stored buckets: the newest period + n before the new ones suffice.
-    context = history.where(F.col("ts") < F.lit(first_new)).orderBy(F.col("ts").desc()).limit(period + n)
-    series = anomaly.to_long(context.unionByName(history.where(F.col("ts") >= F.lit(first_new))))
-    verdicts = anomaly.judge(series, a, n, period, latest_only=False)
-    fired = verdicts.where(F.col("ts") >= F.lit(first_new))
-    return fired.withColumn("text", anomaly.alert_text()).select(*ALERTS.fieldNames())
+PERIOD, NEIGHBOURS = 96, 5
+
+
+def judge_new_buckets(earlier: DataFrame, new: DataFrame, a: float = 3.0, n: int = NEIGHBOURS, period: int = PERIOD) -> DataFrame:
+    """Alerts for the buckets of ``new``, each judged with only the rows up to
+    it; ``earlier`` holds the last ``period + n`` buckets before them."""
+    verdicts = anomaly.judge(anomaly.to_long(earlier.unionByName(new)), a, n, period, latest_only=False)
+    return verdicts.join(new, "ts", "left_semi").withColumn("text", anomaly.alert_text()).select(*ALERTS.fieldNames())
 
 
 def run_alert_stream(
@@ -64,10 +57,14 @@ def run_alert_stream(
     """Start the alert stream; returns the streaming query."""
 
     def on_buckets(new: DataFrame, batch_id: int) -> None:
-        spark = new.sparkSession
-        history = B.read_buckets(spark, bucket_table)
-        alerts = judge_new_buckets(history, new)
-        alerts.write.mode("overwrite").parquet(f"{outbox}/batch={batch_id}")
+        # Two folders in turn: a replayed batch still finds what the one before it left.
+        def recent(batch: int) -> str:
+            return f"{bucket_table}_recent/turn={batch % 2}"
+
+        earlier = sinks.read_table(new.sparkSession, recent(batch_id - 1), B.BUCKETS)
+        judge_new_buckets(earlier, new).write.mode("overwrite").parquet(f"{outbox}/batch={batch_id}")
+        last = earlier.unionByName(new).orderBy(F.col("ts").desc()).limit(PERIOD + NEIGHBOURS)
+        last.write.mode("overwrite").parquet(recent(batch_id))
 
     return B.run_bucket_stream(
         feed,

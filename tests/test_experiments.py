@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from feedpulse.functions.stats import student_t_p_value
 from feedpulse.operators import experiments as X
 
+from builders import at, feed
+
 
 def units(spark, rows):
     return spark.createDataFrame(rows, "exp_group int, user_id bigint, likes bigint, views bigint").withColumn(
@@ -128,3 +131,71 @@ def test_reversed_periods_have_no_units(spark):
     registry = spark.createDataFrame([(1, "2022-12-02", "2022-12-01", 1, 2)], "experiment_id long, start_date string, end_date string, control_group int, treatment_group int")
     dated = registry.withColumn("start_date", F.to_date("start_date")).withColumn("end_date", F.to_date("end_date"))
     assert X.complete_experiments(dated).count() == 0
+
+
+def registry_of(spark, rows):
+    names = "experiment_id long, start_date date, end_date date, control_group int, treatment_group int"
+    return spark.createDataFrame(rows, names)
+
+
+def test_metric_comparison_matches_numpy(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for group, rate in ((1, 0.2), (2, 0.3)):
+        views = rng.poisson(20, 400)
+        rows += [(group, 1000 * group + i, int(rng.binomial(v, rate)), int(v)) for i, v in enumerate(views)]
+    tagged = units(spark, rows).withColumn("experiment_id", F.lit(5).cast("long"))
+    day = dt.date(2022, 12, 1)
+    got = {r.metric: r for r in X.compare_metrics(tagged, registry_of(spark, [(5, day, day, 1, 2)])).collect()}
+    g, _, likes, views = map(np.array, zip(*rows))
+    linear = likes - views * likes[g == 1].sum() / views[g == 1].sum()
+    for metric, x in (("ctr", likes / views), ("linearized_likes", linear)):
+        a, b = x[g == 1], x[g == 2]
+        t = (a.mean() - b.mean()) / math.sqrt(a.var(ddof=1) / len(a) + b.var(ddof=1) / len(b))
+        assert got[metric].t == pytest.approx(t, rel=1e-9)
+        assert got[metric].var2 == pytest.approx(b.var(ddof=1), rel=1e-9)
+
+
+def test_linearized_likes_without_spread_have_no_statistic(spark):
+    rows = [(g, 10 * g + i, 1 + i, 3 + 3 * i) for g in (1, 2) for i in range(7)]
+    tagged = units(spark, rows).withColumn("experiment_id", F.lit(5).cast("long"))
+    day = dt.date(2022, 12, 1)
+    got = {r.metric: r for r in X.compare_metrics(tagged, registry_of(spark, [(5, day, day, 1, 2)])).collect()}
+    assert got["linearized_likes"].var1 == 0 and got["linearized_likes"].p_value is None
+
+
+def test_ctr_difference_interval_matches_a_numpy_bootstrap(spark):
+    rng = np.random.default_rng(8)
+    rows = [(g, 1000 * g + i, int(rng.poisson(1 + g)), int(5 + rng.poisson(10))) for g in (1, 2) for i in range(150)]
+    tagged = units(spark, rows).withColumn("experiment_id", F.lit(5).cast("long"))
+    day = dt.date(2022, 12, 1)
+    plans = registry_of(spark, [(5, day, day, 1, 2), (6, day, day, 7, 8)])
+    got = {r.experiment_id: r for r in X.ctr_difference(tagged, plans).collect()}
+    g, _, likes, views = map(np.array, zip(*rows))
+
+    def rates(group):
+        w = rng.poisson(1, (20_000, 150))
+        return (w @ likes[g == group]) / (w @ views[g == group])
+
+    drawn = rates(2) - rates(1)
+    assert 0.01 <= (drawn < got[5].lo).mean() <= 0.045 and 0.01 <= (drawn > got[5].hi).mean() <= 0.045
+    assert got[5].difference == pytest.approx(likes[g == 2].sum() / views[g == 2].sum() - likes[g == 1].sum() / views[g == 1].sum())
+    assert tuple(got[6])[3:] == (None,) * 5
+    assert got[5] in X.ctr_difference(tagged.repartition(3), plans).collect()
+
+
+def test_split_balance_of_known_sizes(spark):
+    """50 against 70 users; one user of each group is seen under two platforms, one in both groups."""
+    day = "2022-12-01"
+    people = [(i, at(day), "view", "iOS" if i % 2 else "Android", 0, None, 1) for i in range(50)]
+    people += [(100 + i, at(day), "view", "iOS" if i % 3 else "Android", 0, None, 2) for i in range(69)]
+    people += [(0, at(day), "like", None, 0, None, 2), (1, at(day), "odd", "Android", 0, None, 1)]
+    period = dt.date.fromisoformat(day)
+    got = {r.dimension: r for r in X.split_balance(feed(spark, people), registry_of(spark, [(9, period, period, 1, 2)])).collect()}
+    assert {(r.control_users, r.treatment_users, r.users_in_both) for r in got.values()} == {(50, 70, 1)}
+    assert (got["users"].chi2, got["users"].df, got["users"].p_value) == pytest.approx((10 / 3, 1, 0.067889), abs=1e-6)
+    assert got["gender"].chi2 is None and got["age"].p_value is None
+    table = np.array([[25, 46], [26, 23], [0, 1]])
+    expected = table.sum(1, keepdims=True) * table.sum(0) / table.sum()
+    assert got["os"].chi2 == pytest.approx(((table - expected) ** 2 / expected).sum()) and got["os"].df == 2
+    assert got["os"].p_value == pytest.approx(math.exp(-got["os"].chi2 / 2))

@@ -106,3 +106,15 @@ def test_a_log_that_is_behind_keeps_its_buckets(spark, scratch_dir):
     # Messages span 18 buckets from 00:00; the newest is still open.
     assert closed.count() == 17
     assert {(r["views"], r["messages"]) for r in closed.collect()} == {(4, 4)}
+
+
+def test_alerts_of_many_batches_equal_one_check_of_their_buckets(spark, sf0001, scratch_dir):
+    src = f"{scratch_dir}/src"
+    split(spark, f"{sf0001}/feed_actions.parquet", f"{src}/feed", 5)
+    split(spark, f"{sf0001}/message_actions.parquet", f"{src}/messages", 5)
+    table, outbox = f"{scratch_dir}/buckets", f"{scratch_dir}/outbox"
+    A.run_alert_stream(*streams(spark, src), table, outbox, f"{scratch_dir}/ck", lateness="2 days").awaitTermination()
+    alerts = A.read_alerts(spark, outbox).drop("text")
+    whole = anomaly.judge(anomaly.to_long(B.read_buckets(spark, table)), latest_only=False).select(*alerts.columns)
+    assert spark.read.parquet(table).select("batch").distinct().count() > 2
+    assert alerts.count() > 0 and alerts.exceptAll(whole).count() == 0 and whole.exceptAll(alerts).count() == 0
