@@ -186,8 +186,8 @@ def judge(series: DataFrame, a: float = 3.0, n: int = 5, period: int = 96, keys:
     return fired.select(*keys, "ts", "detector", "value", "compared_to", deviation.alias("deviation"), *base)
 
 
-def alert_text(metric: Column = None) -> Column:
-    """An English alert message naming the metric, value and deviation."""
+def alert_text(metric: Column = None, link: str | None = None) -> Column:
+    """An English alert message naming the metric, value and deviation, then a dashboard ``link`` if given."""
     metric = F.col("metric") if metric is None else metric
     baseline = F.when(F.col("detector") == "iqr", F.lit("the previous 15 minutes")).otherwise(F.lit("the same time yesterday"))
     return F.concat(
@@ -199,13 +199,13 @@ def alert_text(metric: Column = None) -> Column:
         F.coalesce(C.percent("deviation", 2), F.lit("n/a")),
         F.lit(" from "),
         baseline,
-        F.lit("."),
+        F.lit(f". Dashboard: {link}" if link else "."),
     )
 
 
-def detect_alerts(series: DataFrame, a: float = 3.0, n: int = 5, period: int = 96, keys: Sequence[str] = ("metric",), latest_only: bool = True) -> DataFrame:
-    """Alerts with message text; see :func:`judge`."""
-    return judge(series, a, n, period, keys, latest_only).withColumn("text", alert_text())
+def detect_alerts(series: DataFrame, a: float = 3.0, n: int = 5, period: int = 96, keys: Sequence[str] = ("metric",), latest_only: bool = True, link: str | None = None) -> DataFrame:
+    """Alerts with message text; see :func:`judge` and :func:`alert_text`."""
+    return judge(series, a, n, period, keys, latest_only).withColumn("text", alert_text(link=link))
 
 
 def alert_series(series: DataFrame, alerts: DataFrame, a: float = 3.0, n: int = 5, period: int = 96, keys: Sequence[str] = ("metric",)) -> DataFrame:

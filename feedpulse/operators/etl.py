@@ -144,22 +144,18 @@ def message_user_daily(messages: DataFrame, day: dt.date) -> DataFrame:
 def user_daily_activity(feed: DataFrame, messages: DataFrame, day: dt.date, attribution: str = "sender") -> DataFrame:
     """All six counters per (user, date, os, gender, age) with a known ``os``.
 
-    ``attribution='sender'`` combines the feed counters with the combined
-    message counters on the full key, so a recipient who did not send that
-    day loses the received counters (the rows with NULL attributes are
-    dropped). ``attribution='any_activity'`` combines feed and sent counters
-    first and then gives every row of a user that user's full received
-    counters, so every active recipient keeps them.
+    ``attribution='sender'`` adds a user's received counters to their rows as
+    a sender, so a recipient who did not send that day loses them.
+    ``attribution='any_activity'`` combines feed and sent counters first and
+    then gives every row of a user that user's full received counters, so
+    every active recipient keeps them.
     """
-    feed_daily = feed_user_daily(feed, day)
+    feed_daily, sent = feed_user_daily(feed, day), messages_sent_daily(messages, day)
+    received, user_day = messages_received_daily(messages, day), ["user_id", "event_date"]
     if attribution == "sender":
-        msgs = message_user_daily(messages, day)
-        joined = null_safe_full_join(feed_daily, msgs, USER_KEYS)
+        joined = null_safe_full_join(feed_daily, sent.join(received, user_day, "left"), USER_KEYS)
     elif attribution == "any_activity":
-        sent = messages_sent_daily(messages, day)
-        active = null_safe_full_join(feed_daily, sent, USER_KEYS)
-        received = messages_received_daily(messages, day)
-        joined = active.join(received, ["user_id", "event_date"], "left")
+        joined = null_safe_full_join(feed_daily, sent, USER_KEYS).join(received, user_day, "left")
     else:
         raise ValueError(f"unknown attribution {attribution!r}")
     joined = _fill_counters(joined, COUNTERS)

@@ -128,8 +128,8 @@ def daily_activity(feed: DataFrame, messages: DataFrame, as_of: dt.datetime, day
 def app_headline(segments: DataFrame, activity: DataFrame) -> DataFrame:
     """The latest segment date: users of one service, all users, activity and text.
 
-    ``users_single_service`` is feed-only plus messenger-only users (the figure
-    the original report sums); ``users_total`` adds the users of both.
+    ``users_single_service`` counts feed-only and messenger-only users;
+    ``users_total`` adds the users of both.
     """
     per_date = segments.groupBy("date").agg(
         F.sum(F.when(F.col("app").isin("feed", "messages"), F.col("users")).otherwise(F.lit(0))).cast("long").alias("users_single_service"),

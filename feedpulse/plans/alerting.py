@@ -178,9 +178,12 @@ def alert_run(
     outbox: str | None = None,
     charts: str | None = None,
     history_days: int = 1,
+    link: str | None = None,
 ) -> DataFrame:
     """The job run every 15 minutes: metrics, verdicts, messages and chart data.
 
+    Messages end with ``link``, the address of a dashboard, if one is given.
+
     The bucket series (at most a few hundred rows a metric) is materialized
     once; verdicts and charts are computed from it and written to the run's
     outbox partition, which a rerun replaces.
@@ -188,7 +191,7 @@ def alert_run(
     as_of = C.as_utc(as_of)
     start, end = anomaly.alert_range(as_of, history_days)
     series = sinks.durable(anomaly.to_long(anomaly.bucket_metrics(*_logs(spark, data_dir), start, end)))
-    alerts = sinks.durable(anomaly.detect_alerts(series))
+    alerts = sinks.durable(anomaly.detect_alerts(series, link=link))
     chart = anomaly.alert_series(series, alerts)
     key = {"run": sinks.run_key(as_of)}
     outbox = outbox or outbox_folder(spark, data_dir)

@@ -47,7 +47,9 @@ def message_ingest_validate(spark: SparkSession, data_dir: str, folder: str | No
 
 
 def _dedup(df: DataFrame, columns, declared: StructType, path: str) -> DataFrame:
-    hygiene.deduplicate(df, columns).select(*declared.fieldNames()).write.mode("overwrite").parquet(path)
+    """Each file holds one range of event times, so that later day filters skip the rest."""
+    rows = hygiene.deduplicate(df, columns).select(*declared.fieldNames())
+    rows.repartitionByRange("time").sortWithinPartitions("time").write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(declared).parquet(path)
 
 
