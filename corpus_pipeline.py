@@ -13,34 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm import contamination, curriculum, jobs, language, secrets, simhash
-from feedpulse.llm.text import keep_ids
+from feedpulse.llm.text import join_keys, row_key
 from feedpulse.sources.sinks import checkpoint_dir, durable
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: those without any letter."""
     model = language.train(docs, language.letter_pieces(jobs.tokenizer_file("piece_bpe_32k.model")))
-    return docs.where(language.language_of(model, spark)(F.col("text"))["lang_pred"] != "und")
+    found = language.language_of(model, spark)(F.col("text"))["lang_pred"]
+    return docs.where(~found.eqNullSafe("und"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return keep_ids(docs, durable(groups.where("doc_id != component_id").select("doc_id")), "doc_id", "left_anti")
+    """Keep one document of each group of near-duplicates: the one with the smallest id. Repeated rows are copies too."""
+    groups = simhash.near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
+    rows = durable(groups.groupBy("doc_id").agg(F.first("component_id").alias("kept"), F.count("*").alias("n")).where("n > 1 or doc_id != kept"))
+    repeated = durable(rows.where("doc_id = kept").select("doc_id"))
+    once = join_keys(docs, rows.select("doc_id"), "left_anti")
+    return once.union(join_keys(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which one word in twenty or more is benchmark text."""
-    hits = contamination.contained_items(docs, jobs.read(spark, folder, "benchmark"))
-    return keep_ids(docs, durable(hits.where(contamination.is_contaminated(hits)).select("doc_id")), "doc_id", "left_anti")
+    hits = contamination.contained_items(docs.select(row_key().alias("doc_id"), "text"), jobs.read(spark, folder, "benchmark"))
+    return join_keys(docs, durable(hits.where(contamination.is_contaminated(hits)).select("doc_id")), "left_anti")
 
 
 def free_of_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets inside the texts; every document stays."""
     scan = secrets.secret_scan(spark, *secrets.train(secrets.labelled_strings(docs)))
-    text = F.coalesce(F.col("found.redacted"), F.col("text"))
-    clean = docs.withColumn("found", scan(F.col("text"))).withColumn("text", text).drop("found")
-    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
+    clean = docs.withColumn("text", F.coalesce(scan(F.col("text"))["redacted"], F.col("text")))
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.coalesce(F.length("text"), F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
 
 
 def training_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -166,7 +166,7 @@ class Scorer:
         self.table = np.concatenate((self.table, fresh))
         self.chars += sum(map(len, chunks))
 
-    def __call__(self, texts: list[str]) -> list[tuple[str, float]]:
+    def __call__(self, texts: list[str]) -> list[tuple[str | None, float]]:
         split = [t.lower().split() for t in texts]
         needed = {c for chunks in split for c in chunks}
         if self.chars > KEPT_CHARS:
@@ -175,9 +175,11 @@ class Scorer:
             self.learn(new)
         return [self.best(self.table[np.fromiter(map(self.rows.__getitem__, c), np.int64, len(c))].sum(axis=0)) for c in split]
 
-    def best(self, sums: np.ndarray) -> tuple[str, float]:
-        if not sums[-1] or not self.model.languages:
+    def best(self, sums: np.ndarray) -> tuple[str | None, float]:
+        if not sums[-1]:
             return "und", 0.0
+        if not self.model.languages:
+            return None, 0.0
         odds = np.exp(sums[:-1] - sums[:-1].max())
         top = int(odds.argmax())
         return self.model.languages[top], float(odds[top] / odds.sum())
@@ -237,7 +239,7 @@ def language_of(model: LanguageModel, spark: SparkSession) -> Callable[[Column],
     ``lang_pred`` is a learned language, or ``und`` with score 0 for a text
     that is null or has no letter. The score is the posterior probability of
     the language among those learned, all equally likely beforehand; equal
-    scores go to the first by name.
+    scores go to the first by name. A model without languages predicts null.
     """
     shared = spark.sparkContext.broadcast(model)
     scorers: dict = {}

@@ -89,12 +89,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_colum
     The component id is the smallest id among the documents reachable by
     links. Null, empty and blank texts have fingerprint zero and link like
     any other; a text of fewer words than a shingle is one shingle. Repeated
-    rows stay; rows with a null id get a component but never name one, and a
-    component without any id has a null component id.
+    rows stay. Rows with a null id link others but never name a component; one
+    without any id has a null component id. Ids may be of any type with an order.
     """
     read = text_function("print long", lambda: lambda texts: [(fingerprint(t, shingle),) for t in texts])
     marked = durable(docs.select(F.col(id_column).alias("doc_id"), read(F.col(text_column))["print"].alias("print")))
-    prints = durable(marked.groupBy("print").agg(F.min("doc_id").alias("node")))
-    roots = connected_components(links(prints.where("node is not null"), radius))
-    named = prints.join(roots, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
+    prints = durable(marked.groupBy("print").agg(F.min("doc_id").alias("first")))
+    roots = connected_components(links(prints.select(F.col("print").alias("node"), "print"), radius))
+    linked = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("component", "print"))
+    names = linked.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = linked.select("print", "root").join(names, "root").select("print", "component_id")
     return marked.join(named, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")

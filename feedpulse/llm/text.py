@@ -18,8 +18,8 @@ CHARS_AT_ONCE = 2_000_000
 #: A sentence ends after stops, question or exclamation marks before white space, and at each line's end.
 SENTENCE = re.compile(r"\S[^.!?\n]*(?:[.!?]+[^\s.!?][^.!?\n]*)*[.!?]*")
 
-#: Ids up to this number are broadcast (about 16 MB); more go through a shuffled join.
-BROADCAST_IDS = 500_000
+#: Keys of documents up to this number are broadcast (about 30 MB); more go through a shuffled join.
+BROADCAST_KEYS = 500_000
 
 
 class Memo(dict):
@@ -78,11 +78,17 @@ def sample_by_id(docs: DataFrame, most: int, purpose: str) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64(F.lit(purpose), F.col("doc_id").cast("string")), F.lit(steps)) < share)
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
-    """``docs`` semi- or anti-joined with ``ids``, a stored table of its keys.
+def row_key() -> Column:
+    """What tells documents apart: the id, rows without one last, and a hash of the text for ids that repeat."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
-    Few enough ids are broadcast, which leaves the texts where they are;
+
+def join_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``docs`` semi- or anti-joined with ``keys``, a stored table with a :func:`row_key` as its only column.
+
+    Few enough keys are broadcast, which leaves the texts where they are;
     more are joined by a shuffle.
     """
-    few = ids.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if few else ids, key, how)
+    keys = keys.toDF("matched_row_key")
+    few = keys.count() <= BROADCAST_KEYS
+    return docs.join(F.broadcast(keys) if few else keys, row_key() == keys["matched_row_key"], how)
