@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from feedpulse.operators.histogram import histogram
@@ -57,6 +57,13 @@ def test_exact_quantiles_match_numpy_with_ties(spark):
         assert got[g][2] == len(part)
 
 
+def auto_bins(values) -> int:
+    """The smaller of the Freedman-Diaconis and Sturges widths; some NumPy versions also limit the number of bins."""
+    span, (q25, q75) = max(values) - min(values), np.quantile(values, [0.25, 0.75])
+    widths = [span / (np.log2(len(values)) + 1)] + [2 * (q75 - q25) * len(values) ** (-1 / 3)] * bool(q75 > q25)
+    return int(np.ceil(span / min(widths))) if span else 1
+
+
 values_lists = st.one_of(
     st.lists(st.integers(0, 40).map(lambda i: i / 4), min_size=1, max_size=60),
     st.lists(st.floats(-1e3, 1e3, allow_nan=False, allow_infinity=False), min_size=1, max_size=60),
@@ -65,9 +72,10 @@ values_lists = st.one_of(
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(values=values_lists)
+@example(values=[0.0, 0.0, 0.0, 0.0, 1.0])
 def test_generated_values_bin_like_numpy(spark, values):
     rows = histogram(frame(spark, values), "v").orderBy("bin").collect()
-    counts, edges = np.histogram(np.array(values), bins="auto")
+    counts, edges = np.histogram(np.array(values), bins=auto_bins(values))
     if min(values) == max(values):
         assert [r["count"] for r in rows] == [len(values)]
     else:
