@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm.text import sample_by_id, text_function, text_runs
+from feedpulse.llm.text import text_function, text_runs
 from feedpulse.sources.sinks import durable
 
 LETTERS = regex.compile(r"\p{L}+")
@@ -185,16 +185,31 @@ class Scorer:
         return self.model.languages[top], float(odds[top] / odds.sum())
 
 
-def train(labelled: DataFrame, pieces: list[str], passes: int = 2, max_docs: int = 10_000) -> LanguageModel:
+def training_sample(known: DataFrame, max_docs: int, least_docs: int) -> DataFrame:
+    """About ``max_docs`` rows (doc_id, text, lang) in proportion to the languages, but ``least_docs`` of each; all rows of a rarer one.
+
+    Rows are chosen by a hash of id and text, so rows without an id are told apart.
+    """
+    steps = 1_000_000_000
+    sizes = durable(known.groupBy("lang").agg(F.count("*").alias("of_lang")))
+    total = sizes.agg(F.sum("of_lang")).first()[0] or 1
+    share = F.greatest(F.lit(max_docs / total), least_docs / F.col("of_lang"))
+    place = F.pmod(F.xxhash64(F.lit("language"), F.col("doc_id").cast("string"), "text"), F.lit(steps))
+    return known.select("doc_id", "text", "lang").join(F.broadcast(sizes), "lang").where(place < share * steps)
+
+
+def train(labelled: DataFrame, pieces: list[str], passes: int = 2, max_docs: int = 10_000, least_docs: int = 1_000) -> LanguageModel:
     """Fit piece probabilities to texts with a language label.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows without a text or
-    label are not used. About ``max_docs`` documents are taken, chosen by a
-    hash of their id, and their distinct words counted per language. Memory on
-    the driver is bounded by vocabulary times languages.
+    label are not used. About ``max_docs`` documents are taken, and at least
+    about ``least_docs`` of each language, or all it has, so that rare
+    languages are learned however many documents others have. Their distinct
+    words are counted per language. Memory on the driver is bounded by
+    vocabulary times languages.
     """
     known = labelled.where("lang is not null and text is not null")
-    chosen = sample_by_id(known, max_docs, "language")
+    chosen = training_sample(known, max_docs, least_docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
