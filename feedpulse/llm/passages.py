@@ -1,14 +1,18 @@
 """Removing passages that repeat across documents, by hashed runs of sentences.
 
-Every run of ``RUN`` consecutive sentences is hashed. A run that occurs more
-than once in all documents keeps its first occurrence, by document id and
-place; the sentences of every other occurrence go.
+Every run of ``RUN`` consecutive sentences is hashed, and where sentences are
+long, shorter runs too, so that no passage of over 50 words is missed because
+it begins or ends inside a sentence. A run that occurs more than once in all
+documents keeps its first occurrence, by document id and place; the sentences
+of every other occurrence go.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,9 @@ RUN = 3
 LONG_SENTENCE = 24
 WORD = re.compile(r"\S+")
 
+#: Words that a passage of 51 still has after the part of a sentence that it may begin with.
+WINDOW = 51 - (LONG_SENTENCE - 1)
+
 CUT = pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("n_removed", pa.int32())])
 
 
@@ -45,24 +52,50 @@ def sentences(text: str) -> list[tuple[int, int]]:
     return spans
 
 
-def run_hashes(text: str, run: int, least_words: int) -> list[int | None]:
-    """A hash for each run by its first sentence; null for a run of too few words.
+def runs(words: list[int], run: int, least_words: int) -> list[tuple[int, int, int]]:
+    """The runs to compare in a text whose sentences have so many ``words``: first sentence, end, and words if it ends inside a sentence.
 
-    Case and white space don't count.
+    From each sentence on: ``run`` sentences, or more until they have
+    ``least_words``; two sentences of over ``WINDOW`` words; and ``WINDOW``
+    words, unless the first run is no longer. A sentence has at most
+    ``LONG_SENTENCE`` words, so wherever a passage of over 50 words begins, it
+    holds ``WINDOW`` words from the start of a sentence.
     """
-    units = [" ".join(text[a:b].lower().split()) for a, b in sentences(text)]
-    words = [u.count(" ") + 1 if u else 0 for u in units]
-    digests = [xxhash.xxh3_64_digest(u) for u in units]
-    ends = range(run, len(units) + 1)
-    return [int.from_bytes(xxhash.xxh3_64_digest(b"".join(digests[e - run : e])), "little", signed=True) if sum(words[e - run : e]) >= least_words else None for e in ends]
-
-
-def without_sentences(text: str, starts: list[int], run: int) -> dict:
-    """The text without the sentences that the runs at ``starts`` cover, and the removed spans."""
+    before = [0, *accumulate(words)]
+    found, end = [], 0
+    for start in range(len(words)):
+        end = max(end, start + run)
+        while end < len(words) and before[end] - before[start] < least_words:
+            end += 1
+        whole = end <= len(words) and before[end] - before[start] >= least_words
+        if whole:
+            found.append((start, end, 0))
+        if not whole or before[end] - before[start] > WINDOW:
+            if run > 2 and start + 2 <= len(words) and before[start + 2] - before[start] > WINDOW:
+                found.append((start, start + 2, 0))
+            inside = bisect_right(before, before[start] + WINDOW) - 1
+            if before[-1] - before[start] >= WINDOW and inside > start:
+                found.append((start, inside, WINDOW))
+    return found
+
+
+def run_hashes(text: str, run: int, least_words: int) -> list[int]:
+    """A hash for each of the text's :func:`runs`. Case and white space don't count."""
+    units = [text[a:b].lower().split() for a, b in sentences(text)]
+    digests = [xxhash.xxh3_64_digest(" ".join(u)) for u in units]
+    flat, before = list(chain.from_iterable(units)), [0, *accumulate(map(len, units))]
+    keys = (" ".join(flat[before[a] : before[a] + n]) if n else b"".join(digests[a:b]) for a, b, n in runs(list(map(len, units)), run, least_words))
+    return [int.from_bytes(xxhash.xxh3_64_digest(k), "little", signed=True) for k in keys]
+
+
+def without_sentences(text: str, numbers: list[int], run: int, least_words: int) -> dict:
+    """The text without the sentences wholly inside the runs of these ``numbers``, and the removed spans."""
     spans = sentences(text)
     gone = np.zeros(len(spans), bool)
-    for start in starts:
-        gone[start : start + run] = True
+    compared = runs([len(text[a:b].split()) for a, b in spans], run, least_words)
+    for number in numbers:
+        start, end, _ = compared[number]
+        gone[start:end] = True
     removed: list[tuple[int, int]] = []
     for i in np.flatnonzero(gone):
         if removed and i and gone[i - 1]:
@@ -80,22 +113,22 @@ def remove_repeated_passages(docs: DataFrame, run: int = RUN, least_words: int =
     """Documents (doc_id, text) without the sentences of repeated runs.
 
     Returns ``doc_id``, ``n_removed`` (sentences), ``removed`` (spans of code
-    points in the old text) and the new ``text``. A run of fewer than
-    ``least_words`` words never counts as repeated. A null text stays null and,
-    like a text shorter than a run, loses nothing. ``doc_id`` is a key: rows
+    points in the old text) and the new ``text``. Repeated are ``run`` or more
+    sentences with ``least_words`` words or more, and fewer sentences inside
+    ``WINDOW`` or more equal words. A null text stays null and loses nothing. ``doc_id`` is a key: rows
     that repeat one count as one document and each lose the same runs.
     Runs are compared by 64-bit hashes. Other columns are ignored.
     """
     hashes = text_function("runs array<long>", lambda: lambda texts: [(run_hashes(t, run, least_words),) for t in texts])
     runs = durable(docs.select("doc_id", hashes(F.col("text"))["runs"].alias("runs")))
-    places = runs.select("doc_id", F.posexplode("runs").alias("start", "hash")).where("hash is not null")
+    places = runs.select("doc_id", F.posexplode("runs").alias("start", "hash"))
     repeated = places.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
     later = places.join(repeated, "hash").where(F.struct("doc_id", "start") != F.col("first"))
     starts = later.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("start").alias("starts"))
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, found in batches:
-            yield pa.array([without_sentences(t.as_py(), s.as_py(), run) if t.is_valid else None for t, s in zip(texts, found)], CUT)
+            yield pa.array([without_sentences(t.as_py(), s.as_py(), run, least_words) if t.is_valid else None for t, s in zip(texts, found)], CUT)
 
     cut.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     clean = arrow_udf(cut, returnType="text string, removed array<struct<start:int,end:int>>, n_removed int")
