@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.llm.text import row_key
 from feedpulse.sources.sinks import durable
 
 WINDOW = 13
@@ -53,8 +54,8 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
 
 def positions(documents: DataFrame, sizes: list[int]) -> DataFrame:
     """Every word position of every document with the keys of the shingles that begin there."""
-    split = documents.select("doc_id", words(F.col("text")).alias("w"))
-    placed = split.select("doc_id", "w", F.posexplode_outer("w").alias("at", "word")).drop("word")
+    split = documents.select(row_key().alias("doc"), words(F.col("text")).alias("w"))
+    placed = split.select("doc", "w", F.posexplode_outer("w").alias("at", "word")).drop("word")
     keys = [shingle_key("w", F.col("at"), n) for n in sizes]
     return placed.withColumn("key", keys[0] if len(keys) == 1 else F.explode(F.array(*keys)))
 
@@ -62,11 +63,11 @@ def positions(documents: DataFrame, sizes: list[int]) -> DataFrame:
 def contained_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """How much of each document (doc_id, text) is benchmark text (item_id, text).
 
-    Returns per document ``n_words``, ``n_hit`` (words inside any occurrence of
+    Returns for each row ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of
     a window), ``n_items`` and ``items`` (ids, as sorted strings, of the items
     with an occurring window). Null and wordless texts have no words and no
-    hits, and items without words are never found. ``doc_id`` is a key: rows
-    that repeat it with the same text count once. Other columns are ignored.
+    hits, and items without words are never found. Ids may be null or repeat.
+    Other columns are ignored.
     """
     size = F.least(F.lit(SHINGLE), F.size("window"))
     windows = durable(item_windows(benchmark).withColumn("number", F.monotonically_increasing_id()))
@@ -90,18 +91,19 @@ def contained_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         rows = places.join(F.broadcast(block), (F.col("key") == F.col("sought")) & fits & same, "left")
         found.append(
             rows.where("window is not null or at is null or at = 0").select(
-                "doc_id", F.size("w").alias("n_words"), F.when(F.col("window").isNotNull(), start).alias("start"), (start + F.size("window")).alias("end"), "items"
+                "doc", F.size("w").alias("n_words"), F.when(F.col("window").isNotNull(), start).alias("start"), (start + F.size("window")).alias("end"), "items"
             )
         )
-    before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("doc").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0))))
     hits = reduce(DataFrame.union, found).withColumn("fresh", F.coalesce(F.when(F.col("start").isNotNull(), fresh), F.lit(0)))
     items = F.array_sort(F.array_distinct(F.flatten(F.collect_set("items"))))
-    return (
-        hits.groupBy("doc_id")
+    by_text = (
+        hits.groupBy(F.col("doc").alias("of"))
         .agg(F.coalesce(F.max("n_words"), F.lit(0)).cast("long").alias("n_words"), F.sum("fresh").cast("long").alias("n_hit"), items.alias("items"))
-        .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items")
+        .select("of", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items")
     )
+    return documents.select("doc_id", row_key().alias("doc")).join(by_text, F.col("doc") == F.col("of")).drop("doc", "of")
 
 
 def blocks(rows: DataFrame, key: str, most: int) -> list[DataFrame]:

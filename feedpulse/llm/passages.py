@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from feedpulse.llm.text import SENTENCE, text_function
+from feedpulse.llm.text import SENTENCE, row_key, text_function
 from feedpulse.sources.sinks import durable
 
 RUN = 3
@@ -115,16 +115,17 @@ def remove_repeated_passages(docs: DataFrame, run: int = RUN, least_words: int =
     Returns ``doc_id``, ``n_removed`` (sentences), ``removed`` (spans of code
     points in the old text) and the new ``text``. Repeated are ``run`` or more
     sentences with ``least_words`` words or more, and fewer sentences inside
-    ``WINDOW`` or more equal words. A null text stays null and loses nothing. ``doc_id`` is a key: rows
-    that repeat one count as one document and each lose the same runs.
+    ``WINDOW`` or more equal words. A null text stays null and loses nothing. There is one
+    row for each of ``docs``. Rows equal in id and text count as one document
+    and each lose the same runs; rows without an id come last.
     Runs are compared by 64-bit hashes. Other columns are ignored.
     """
     hashes = text_function("runs array<long>", lambda: lambda texts: [(run_hashes(t, run, least_words),) for t in texts])
-    runs = durable(docs.select("doc_id", hashes(F.col("text"))["runs"].alias("runs")))
-    places = runs.select("doc_id", F.posexplode("runs").alias("start", "hash"))
-    repeated = places.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
-    later = places.join(repeated, "hash").where(F.struct("doc_id", "start") != F.col("first"))
-    starts = later.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("start").alias("starts"))
+    runs = durable(docs.select(row_key().alias("doc"), hashes(F.col("text"))["runs"].alias("runs")))
+    places = runs.select("doc", F.posexplode("runs").alias("start", "hash"))
+    repeated = places.groupBy("hash").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
+    later = places.join(repeated, "hash").where(F.struct("doc", "start") != F.col("first"))
+    starts = later.groupBy(F.col("doc").alias("of")).agg(F.collect_set("start").alias("starts"))
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, found in batches:
@@ -132,7 +133,7 @@ def remove_repeated_passages(docs: DataFrame, run: int = RUN, least_words: int =
 
     cut.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     clean = arrow_udf(cut, returnType="text string, removed array<struct<start:int,end:int>>, n_removed int")
-    both = docs.select("doc_id", "text").join(starts, F.col("doc_id") == F.col("of"), "left")
+    both = docs.select("doc_id", "text").join(starts, row_key() == F.col("of"), "left")
     both = both.withColumn("clean", clean(F.when(F.col("starts").isNotNull(), F.col("text")), F.col("starts")))
     return both.select(
         "doc_id",
