@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import contamination, curriculum, language, passages, quality, secrets, simhash, tokens, toxicity
+from feedpulse.llm import contamination, curriculum, language, passages, phrases, quality, secrets, sharding, simhash, tokens, toxicity
 from feedpulse.sources.tables import table_path
 
 
@@ -89,3 +89,18 @@ def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much benchmark text every document holds; one word in twenty makes it contaminated."""
     hits = contamination.contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
     return hits.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contamination.is_contaminated(hits).alias("contaminated"))
+
+
+def place_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards, ordered by language, source and size."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "lang", "source"
+    )
+    placed = sharding.shards(docs, ["lang", "source", "size"], 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read(spark, folder, "documents"))
