@@ -10,9 +10,12 @@ aggregates runs on tables whose size depends on the number of days alone.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, StringType, StructField, StructType
 
 from feedpulse.functions import columns as C
 
@@ -92,3 +95,56 @@ def retention_cohorts(days: DataFrame, last: dt.date) -> DataFrame:
 def calendar(spark, first: dt.date, last: dt.date) -> DataFrame:
     """Every date from ``first`` to ``last``, both included."""
     return spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
+
+
+DAILY_AUDIENCE = StructType(
+    [
+        StructField("event_date", DateType()),
+        StructField("dimension", StringType()),
+        StructField("dimension_value", StringType()),
+        StructField("users", BinaryType()),
+    ]
+)
+
+#: Sketches of 2^14 registers: a standard error of 0.8% after merging.
+SKETCH_BITS = 14
+
+
+def daily_audience(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """A mergeable sketch of the active users of each day: of all, and by platform, gender and age.
+
+    Users are active with any feed row or a sent message. They count in every
+    segment found on their rows; null is a segment of its own.
+    """
+    attributes = ["os", "gender", "age"]
+    rows = [log.select("user_id", C.utc_date("time").alias("event_date"), *attributes) for log in (feed, messages)]
+    seen = rows[0].unionByName(rows[1]).distinct()
+    values = {"all": F.lit("all"), "os": F.col("os"), "gender": C.gender_label("gender"), "age": F.col("age").cast("string")}
+    segments = F.array(*[F.struct(F.lit(d).alias("dimension"), v.alias("dimension_value")) for d, v in values.items()])
+    by_segment = seen.select("user_id", "event_date", F.explode(segments).alias("s")).groupBy("event_date", "s.dimension", "s.dimension_value")
+    return by_segment.agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+
+
+def active_users(daily: DataFrame, ranges: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Estimate the distinct users of each range of days and segment from :func:`daily_audience`."""
+    asked = daily.sparkSession.createDataFrame(list(ranges), "first_date date, last_date date").distinct()
+    days = asked.select("*", F.explode(F.sequence("first_date", "last_date")).alias("event_date"))
+    merged = daily.join(F.broadcast(days), "event_date").groupBy("first_date", "last_date", "dimension", "dimension_value")
+    return merged.agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))
+
+
+def dominant_accounts(logs: Mapping[str, DataFrame], share: float) -> DataFrame:
+    """Accounts that hold at least ``share`` of the rows of a 15-minute bucket or a UTC day.
+
+    Counts are exact. Each log is read once and reduced to one row per bucket
+    and account before anything is shuffled; days add up these rows.
+    """
+    counted = [rows.groupBy(F.lit(log).alias("log"), C.bucket_start("time").alias("start"), "user_id").agg(F.count(F.lit(1)).alias("n")) for log, rows in logs.items()]
+    periods = F.array(
+        F.struct(F.lit("bucket").alias("period"), F.col("start")), F.struct(F.lit("day").alias("period"), C.bucket_start("start", 86400).alias("start"))
+    )
+    each = reduce(DataFrame.unionByName, counted).select("log", "user_id", "n", F.explode(periods).alias("p")).select("log", "p.*", "user_id", "n")
+    accounts = each.groupBy("log", "period", "start", "user_id").agg(F.sum("n").alias("account_rows"))
+    totals = each.groupBy("log", "period", "start").agg(F.sum("n").alias("total_rows"))
+    shares = accounts.join(totals, ["log", "period", "start"]).withColumn("share", C.ratio("account_rows", "total_rows"))
+    return shares.where(F.col("share") >= share).select("log", "period", "start", "user_id", "total_rows", "account_rows", "share")

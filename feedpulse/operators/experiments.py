@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions import columns as C
 from feedpulse.functions import random as R
-from feedpulse.functions.stats import chi_square_p_value, student_t_p_value, welch_moments, welch_statistics
+from feedpulse.functions.stats import chi_square_p_value, normal_p_value, student_t_p_value, welch_moments, welch_statistics
 from feedpulse.operators.spread import join_spread
 
 WELCH_COLUMNS = ("n1", "n2", "mean1", "mean2", "var1", "var2", "t", "df", "p_value")
@@ -203,6 +203,89 @@ def compare_metrics(units: DataFrame, experiments: DataFrame) -> DataFrame:
     return with_welch(both).select("experiment_id", "metric", "control_group", "treatment_group", *WELCH_COLUMNS)
 
 
+def rank_test(units: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Mann-Whitney's test of ``ctr`` between the groups of each experiment.
+
+    Users are first counted by experiment and distinct rate. A running sum over
+    the rates then tells how many controls lie below each, so users are never
+    sorted and ties need no special care.
+    """
+    group, rated = F.col("exp_group"), F.col("ctr").isNotNull()
+    counts = (
+        units.join(experiments.select("experiment_id", "control_group", "treatment_group"), "experiment_id")
+        .groupBy("experiment_id", "ctr")
+        .agg(F.count_if(rated & (group == F.col("control_group"))).alias("c"), F.count_if(rated & (group == F.col("treatment_group"))).alias("t"))
+    )
+    below = Window.partitionBy("experiment_id").orderBy("ctr").rowsBetween(Window.unboundedPreceding, -1)
+    same = (F.col("c") + F.col("t")).cast("double")
+    sums = (
+        counts.withColumn("below", F.coalesce(F.sum("c").over(below), F.lit(0)))
+        .groupBy("experiment_id")
+        .agg(
+            F.sum("c").alias("n1"),
+            F.sum("t").alias("n2"),
+            F.sum(F.col("t").cast("double") * (F.col("below") + F.col("c") / 2)).alias("u"),
+            F.sum(same * same * same - same).alias("ties"),
+        )
+    )
+    pairs, n = F.col("n1").cast("double") * F.col("n2"), (F.col("n1") + F.col("n2")).cast("double")
+    variance = F.when((pairs > 0) & (n > 1), pairs / 12 * (n + 1 - F.col("ties") / (n * (n - 1))))
+    # Below the rounding error of its terms, the variance is zero.
+    z = F.when(variance > 1e-12 * pairs * n, (F.col("u") - pairs / 2) / F.sqrt(variance))
+    tested = sums.withColumn("superiority", C.ratio(F.col("u"), pairs)).withColumn("z", z).withColumn("p_value", normal_p_value(F.col("z")))
+    return tested.select("experiment_id", "n1", "n2", "u", "superiority", "z", "p_value")
+
+
+def with_earlier_behaviour(units: DataFrame, feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Add ``likes_before`` and ``views_before``: each user's counters in as many days before the experiment as it has.
+
+    The log is reduced to one row per user and day before it meets the
+    experiments' days; rows of any group count.
+    """
+    length = F.datediff("end_date", "start_date") + 1
+    days = experiments.select("experiment_id", F.explode(F.sequence(F.date_sub("start_date", length), F.date_sub("start_date", F.lit(1)))).alias("_date"))
+    span = days.agg(F.min("_date").alias("lo"), F.max("_date").alias("hi")).first()
+    rows = feed.where(C.on_days("time", span["lo"], span["hi"]) if span["lo"] else F.lit(False))
+    user_days = rows.groupBy("user_id", C.utc_date("time").alias("_date")).agg(C.count_action("like").alias("likes"), C.count_action("view").alias("views"))
+    before = user_days.join(days, "_date").groupBy("experiment_id", "user_id").agg(F.sum("likes").alias("likes_before"), F.sum("views").alias("views_before"))
+    return units.join(before, ["experiment_id", "user_id"], "left").fillna(0, subset=["likes_before", "views_before"])
+
+
+def adjusted_test(units: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Welch's test of linearized likes less what earlier behaviour explains.
+
+    ``y`` is a unit's linearized likes and ``x`` the same of the days before.
+    ``theta``, the slope of ``y`` over ``x`` in both groups together, removes
+    the part of ``y`` that users brought along. The test needs only the
+    groups' moments of ``x`` and ``y``, so users are reduced to one row per
+    group.
+    """
+    keys = ["experiment_id", "control_group", "treatment_group"]
+    pooled = group_ctr(units, ["experiment_id"]).select("experiment_id", F.col("exp_group").alias("control_group"), F.col("ctr").alias("_rate"))
+    rates = experiments.select(*keys).join(pooled, ["experiment_id", "control_group"], "left")
+    x, y = F.col("likes_before") - F.col("views_before") * F.col("_rate"), F.col("likes") - F.col("views") * F.col("_rate")
+    values = join_spread(units, rates, ["experiment_id"], "user_id").select(*keys, "exp_group", x.alias("x"), y.alias("y"))
+    x, y = F.col("x"), F.col("y")
+    sides = []
+    for side, group in enumerate(("control_group", "treatment_group"), 1):
+        own_x, own_y = (F.when(F.col("exp_group") == F.col(group), v) for v in (x, y))
+        moments = (F.count(own_y), F.avg(own_x), F.avg(own_y), F.var_samp(own_x), F.var_samp(own_y), F.covar_samp(own_x, own_y))
+        sides += [m.alias(f"{name}{side}") for name, m in zip(("n", "x", "y", "xx", "yy", "xy"), moments)]
+    both = values.groupBy(*keys).agg(F.covar_samp(x, y).alias("xy"), F.var_samp(x).alias("xx"), F.avg(x).alias("x"), F.count(y).alias("n"), *sides)
+    theta = F.when(F.col("xx") > 0, F.col("xy") / F.col("xx")).when(F.col("n") > 0, F.lit(0.0))
+    tested = both.withColumn("theta", theta)
+    t, df = welch_statistics(*(F.col(c) for c in ("n1", "n2", "y1", "y2", "yy1", "yy2")))
+    tested = tested.withColumn("p_unadjusted", student_t_p_value(t, df))
+    for side in "12":
+        mean = F.col(f"y{side}") - F.col("theta") * (F.col(f"x{side}") - F.col("x"))
+        scale = F.col(f"yy{side}") + F.col("theta") * F.col("theta") * F.col(f"xx{side}")
+        var = scale - 2 * F.col("theta") * F.col(f"xy{side}")
+        # Below the rounding error of its terms, the variance is zero.
+        var = F.when(var > 1e-12 * scale, var).when(var.isNotNull(), F.lit(0.0))
+        tested = tested.withColumn(f"mean{side}", mean).withColumn(f"var{side}", var)
+    return with_welch(tested).select(*keys, "theta", *WELCH_COLUMNS, "p_unadjusted")
+
+
 class GroupTooSmall(ValueError):
     """Raised when a group has fewer units than the requested sample size."""
 

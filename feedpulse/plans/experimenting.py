@@ -58,8 +58,11 @@ def group_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linearize(spark: SparkSession, data_dir: str, control: int = GROUPS[0]) -> DataFrame:
-    """Linearized likes of every unit, with the control's pooled CTR."""
-    return X.linearize(user_ctr(spark, data_dir), control)
+    """Linearized likes of every unit, with the control's pooled CTR.
+
+    The units are stored first: both the rate and the result read them, and the log is scanned once.
+    """
+    return X.linearize(sinks.durable(user_ctr(spark, data_dir)), control)
 
 
 def welch_test(spark: SparkSession, data_dir: str, metric: str = "ctr", control: int = GROUPS[0], treatment: int = GROUPS[1]) -> DataFrame:
@@ -84,6 +87,19 @@ def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.compare_metrics(units, registry)
 
 
+def experiment_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mann-Whitney's test of user CTR between the groups of every complete experiment."""
+    registry = X.complete_experiments(tables.read_experiments(spark, data_dir))
+    return X.rank_test(X.experiment_user_ctr(tables.read_feed(spark, data_dir), registry), registry)
+
+
+def experiment_adjusted_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch's test of linearized likes, adjusted by the same users' earlier behaviour, for every A/B experiment."""
+    units, registry = _ab_units(spark, data_dir)
+    known = sinks.durable(X.with_earlier_behaviour(units, tables.read_feed(spark, data_dir), registry))
+    return X.adjusted_test(known, registry)
+
+
 def ab_ctr_difference(spark: SparkSession, data_dir: str, replicates: int = 2000, seed: int = 1234) -> DataFrame:
     """Difference of pooled CTR between the groups of every A/B experiment, with its 95% bootstrap interval."""
     units, _ = _ab_units(spark, data_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedpulse.sources import sinks, tables
 from feedpulse.streaming import alerts as A
 from feedpulse.streaming import buckets as B
+from feedpulse.streaming import incidents as I
 
 # Version of the stateful plan. Saved state only fits the plan that wrote it,
 # so a change to the streaming aggregation gets a new tag and with it a new
@@ -90,3 +91,13 @@ def alert_stream_live(
     return _alert_stream(
         spark, data_dir, "alert_stream_live", lateness, max_files_per_trigger, end=None, available_now=every is None, processing_time=every
     )
+
+
+def alert_incidents(
+    spark: SparkSession, data_dir: str, lateness: str = "0 seconds", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The alert stream's alerts joined to incidents, with one notice when each opens and one when it closes."""
+    folder = f"{sinks.dataset_folder(spark, data_dir)}/alert_incidents_{PLAN_VERSION}"
+    steps = I.on_alerts(folder, f"{folder}_notices")
+    _alert_stream(spark, data_dir, "alert_incidents_alerts", lateness, max_files_per_trigger, on_alerts=steps)
+    return I.read_incidents(spark, folder)

@@ -11,6 +11,7 @@ replacing it on replay, so a verdict is delivered once and never reopened.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,12 @@ def run_alert_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     end: dt.datetime | None = B.STREAM_END,
+    on_alerts: Callable[[DataFrame, DataFrame, int], None] | None = None,
 ):
-    """Start the alert stream; returns the streaming query."""
+    """Start the alert stream; returns the streaming query.
+
+    ``on_alerts(alerts, buckets, batch_id)`` runs after each batch's alerts are stored.
+    """
 
     def on_buckets(new: DataFrame, batch_id: int) -> None:
         # Two folders in turn: a replayed batch still finds what the one before it left.
@@ -65,6 +70,8 @@ def run_alert_stream(
         judge_new_buckets(earlier, new).write.mode("overwrite").parquet(f"{outbox}/batch={batch_id}")
         last = earlier.unionByName(new).orderBy(F.col("ts").desc()).limit(PERIOD + NEIGHBOURS)
         last.write.mode("overwrite").parquet(recent(batch_id))
+        if on_alerts is not None:
+            on_alerts(new.sparkSession.read.schema(ALERTS).parquet(f"{outbox}/batch={batch_id}"), new, batch_id)
 
     return B.run_bucket_stream(
         feed,

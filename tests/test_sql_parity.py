@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from feedpulse.plans import alerting, daily, experimenting, ingest, reporting
+from feedpulse.plans import alerting, behaviour, daily, experimenting, ingest, reporting
 from feedpulse.plans.sql import sql_statements
 
 from compare import diff, duckdb_rows
 
-MODULES = (daily, ingest, reporting, alerting, experimenting)
+MODULES = (behaviour, daily, ingest, reporting, alerting, experimenting)
 SQL = sql_statements()
 
 
@@ -31,6 +31,12 @@ def test_query_matches_sql(spark, sf001, name):
 
 
 ODD_CASES = [
+    "reply_times",
+    "feed_return_after_message",
+    "feed_sessions",
+    "attribute_history",
+    "contact_triangles",
+    "dominant_accounts",
     "dimension_slices",
     "dimension_slices_any",
     "message_user_daily",
