@@ -11,7 +11,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import string
 from collections.abc import Callable, Iterator
+from pydoc_data.topics import topics
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Strings that the models judge. Access keys and hexadecimal secrets lie in such strings too.
 UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
+#: What parts an unbroken string, and the least length of a part that can be a secret.
+PARTS = re.compile(r"[+/_=-]+")
+LEAST_PART = 8
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
@@ -58,18 +64,27 @@ def random_strings(n: int = 4_000) -> Iterator[str]:
         yield (digest.hex(), base64.b64encode(digest).decode().rstrip("="), base64.b32encode(digest).decode().rstrip("="))[i % 3]
 
 
+def ordinary_strings() -> Iterator[str]:
+    """Single characters repeated, and identifiers made of three words each, from the words of Python's own manual."""
+    yield from (c * 30 for c in string.ascii_letters + string.digits)
+    words = list(dict.fromkeys(re.findall("[A-Za-z]{3,}", " ".join(topics.values()))))
+    for i, three in enumerate(zip(words, words[1:], words[2:])):
+        yield ("".join(w.title() for w in three), "_".join(three).lower(), "".join(three).lower(), "_".join(three).upper())[i % 4]
+
+
 def labelled_strings(documents: DataFrame, max_docs: int = 5_000) -> DataFrame:
-    """Samples (text, random): random strings, and the distinct words of about ``max_docs`` documents as ordinary ones.
+    """Samples (text, random): random strings, and as ordinary ones those of :func:`ordinary_strings` and the distinct words of about ``max_docs`` documents.
 
-    Each word also stands for the identifiers made of it: capitalised, in upper
+    Each word also stands for the identifiers made of it: capitalised, doubled, in upper
     case and numbered. Strings in the known forms of secrets are left out.
     """
     chosen = sample_by_id(documents, max_docs, "secrets")
     words = chosen.select(F.explode(F.split(F.coalesce("text", F.lit("")), "[^A-Za-z0-9+/_=-]+")).alias("text")).where("length(text) >= 4")
     words = words.where(~F.col("text").rlike("[0-9a-f]{24}|AKIA[A-Z0-9]{16}") & (F.length("text") < 40)).distinct()
     number = F.pmod(F.xxhash64("text"), F.lit(100)).cast("string")
-    forms = F.array("text", F.initcap("text"), F.upper("text"), F.concat("text", F.lit("_"), number))
-    made = documents.sparkSession.createDataFrame([(s, True) for s in random_strings()], "text string, random boolean")
+    forms = F.array("text", F.initcap("text"), F.upper("text"), F.concat("text", F.lit("_"), number), F.concat(F.initcap("text"), F.initcap("text")))
+    known = [(s, True) for s in random_strings()] + [(s, False) for s in ordinary_strings()]
+    made = documents.sparkSession.createDataFrame(known, "text string, random boolean")
     return made.union(words.select(F.explode(forms), F.lit(False)))
 
 
@@ -112,7 +127,9 @@ class Scanner:
         return sorted(found)
 
     def is_random(self, text: str) -> bool:
-        return self.random(text) - self.ordinary(text) >= self.margin * (len(text) - 1)
+        """Judge the longest part, as paths and ruled lines are long without being random."""
+        part = max(PARTS.split(text), key=len)
+        return len(part) >= LEAST_PART and self.random(part) - self.ordinary(part) >= self.margin * (len(part) - 1)
 
 
 def listed(spans: list[tuple]) -> str:
