@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.text import Memo, text_function, text_runs
@@ -29,6 +29,9 @@ EDGES = re.compile(r"^\W+|\W+$")
 KINDS = ("lower-case", "upper-case", "other letters", "digits", "white space", "punctuation", "symbols")
 COMMON_WORDS = 50
 
+#: Distinct words of a language that a task holds at once.
+WORDS_AT_ONCE = 200_000
+
 
 def kinds_by_byte() -> np.ndarray:
     kinds = np.full(256, 6)
@@ -64,17 +67,27 @@ class Reference:
     word_counts: np.ndarray
 
 
-def references(documents: DataFrame, least_share: float = 0.0002) -> list[Reference]:
-    """References from all ``documents`` (text, lang) with a language; the driver holds a few rows for each language.
+def references(documents: DataFrame) -> list[Reference]:
+    """References from all ``documents`` (text, lang) with a language.
 
-    Each task reports its words that make up ``least_share`` of a language's
-    words there, so a count is short by that share at most.
+    Tasks hand on their counts when they hold ``WORDS_AT_ONCE`` distinct words,
+    and Spark adds them up, so partitioning changes nothing. The driver holds
+    ``COMMON_WORDS`` words and a few totals for each language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds: dict[str, np.ndarray] = {}
         words: dict[str, Counter] = {}
-        totals: Counter = Counter()
+
+        def flush(lang: str) -> pa.RecordBatch:
+            merged, found = Counter(), words.pop(lang)
+            for word, n in found.items():
+                merged[EDGES.sub("", word.lower())] += n
+            merged.pop("", None)
+            rows = [(lang, "kind", str(i), int(n)) for i, n in enumerate(kinds.pop(lang))]
+            rows += [(lang, "all", "", found.total()), *((lang, "word", w, n) for w, n in merged.items())]
+            return pa.RecordBatch.from_pydict(dict(zip(("lang", "what", "name", "n"), map(list, zip(*rows)))))
+
         for batch in batches:
             langs, at = batch["lang"].to_pylist(), 0
             for run in text_runs(v.as_py() for v in batch["text"]):
@@ -82,34 +95,24 @@ def references(documents: DataFrame, least_share: float = 0.0002) -> list[Refere
                     lang, data = langs[at], text.encode("utf-8", "surrogatepass")
                     at += 1
                     kinds[lang] = kinds.get(lang, 0) + kind_counts(data)
-                    found = text.split()
-                    totals[lang] += len(found)
-                    words.setdefault(lang, Counter()).update(found)
-                for lang, counts in words.items():
-                    if len(counts) > 200_000:
-                        words[lang] = Counter({w: n for w, n in counts.items() if n > least_share / 2 * totals[lang]})
-        rows = [(lang, "kind", str(i), int(n)) for lang, counts in kinds.items() for i, n in enumerate(counts)]
-        for lang, counts in words.items():
-            merged = Counter()
-            for word, n in counts.items():
-                merged[EDGES.sub("", word.lower())] += n
-            rows += [(lang, "all", "", totals[lang])]
-            rows += [(lang, "word", w, n) for w, n in merged.items() if w and n >= least_share * totals[lang]]
-        if rows:
-            yield pa.RecordBatch.from_pydict(dict(zip(("lang", "what", "name", "n"), map(list, zip(*rows)))))
+                    words.setdefault(lang, Counter()).update(text.split())
+                for lang in [lang for lang, counts in words.items() if len(counts) > WORDS_AT_ONCE]:
+                    yield flush(lang)
+        for lang in list(words):
+            yield flush(lang)
 
     used = documents.where("lang is not null and text is not null").select("lang", "text")
     sums = used.mapInArrow(count, "lang string, what string, name string, n long").groupBy("lang", "what", "name").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang", "what").orderBy(F.desc("n"), "name"))
     found: dict[str, dict] = {}
-    for r in sums.where(f"what != 'word' or length(name) <= 40").collect():
+    for r in sums.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).orderBy("lang", "what", "place").collect():
         found.setdefault(r["lang"], {"kind": {}, "all": {}, "word": {}})[r["what"]][r["name"]] = r["n"]
     out = []
-    for lang, x in sorted(found.items()):
-        top = sorted(x["word"], key=lambda w: (-x["word"][w], w))[:COMMON_WORDS]
-        counts = [x["word"][w] for w in top]
+    for lang, x in found.items():
         kinds = np.array([x["kind"].get(str(i), 0) for i in range(len(KINDS))], float)
         if kinds.sum() and x["all"][""]:
-            out.append(Reference(lang, kinds, top, np.array([*counts, max(0, x["all"][""] - sum(counts))], float)))
+            rest = max(0, x["all"][""] - sum(x["word"].values()))
+            out.append(Reference(lang, kinds, list(x["word"]), np.array([*x["word"].values(), rest], float)))
     return out
 
 
