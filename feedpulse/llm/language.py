@@ -27,9 +27,6 @@ from feedpulse.sources.sinks import durable
 LETTERS = regex.compile(r"\p{L}+")
 WORD_START = "▁"
 
-#: Pieces are at most this long; the forward pass looks back as far.
-LONGEST_PIECE = 6
-
 #: A longer word is scored in parts of this length.
 LONGEST_WORD = 24
 
@@ -46,14 +43,14 @@ def letter_pieces(model_file: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    return sorted({p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower() and LETTERS.fullmatch(p.removeprefix(WORD_START))})
+    return sorted({p for p in pieces if p == p.lower() and LETTERS.fullmatch(p.removeprefix(WORD_START))})
 
 
 class Lattice:
     """All pieces found in words: the ground on which forward and backward passes run."""
 
     def __init__(self, pieces: list[str]):
-        self.unknown = len(pieces)
+        self.unknown, self.longest = len(pieces), max(map(len, pieces), default=1)
         self.index = pd.Index([self._hash(np.array([[ord(c) for c in p]], np.uint64))[0] for p in pieces])
 
     @staticmethod
@@ -69,7 +66,7 @@ class Lattice:
         width, found = chars.shape[1], [[] for _ in range(chars.shape[1] + 1)]
         for start in range(width):
             value = np.zeros(len(words), np.uint64)
-            for end in range(start + 1, min(start + LONGEST_PIECE, width) + 1):
+            for end in range(start + 1, min(start + self.longest, width) + 1):
                 column = chars[:, end - 1]
                 value = value * np.uint64(0x9E3779B97F4A7C15) + column.astype(np.uint64) + np.uint64(1)
                 ids = self.index.get_indexer(value)
