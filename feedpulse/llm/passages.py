@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from feedpulse.llm.phrases import hashed_set, within
 from feedpulse.llm.text import SENTENCE, row_key, text_function
 from feedpulse.sources.sinks import durable
 
@@ -109,6 +110,36 @@ def without_sentences(text: str, numbers: list[int], run: int, least_words: int)
     return {"text": "".join([*kept, text[at:]]), "removed": [{"start": a, "end": b} for a, b in removed], "n_removed": int(gone.sum())}
 
 
+def later_places(runs: DataFrame) -> DataFrame:
+    """(doc, start) of every run in ``runs`` (doc, runs) but the first of its kind.
+
+    Bare hashes are counted first. Only runs that may be repeated are then
+    shuffled with their documents: those in a hashed set of fixed size. Runs
+    with more than a thousandth of all places, so fewer than a thousand, meet
+    their first place by a broadcast; no task has to take one whole.
+    """
+    counts = durable(runs.select(F.explode("runs").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"))
+    shared = runs.sparkSession.sparkContext.broadcast(hashed_set(counts.select("hash")))
+
+    def repeated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            hashes, lengths = batch.flatten().to_numpy(), batch.value_lengths().to_numpy()
+            kept = within(shared.value, hashes.view(np.uint64))
+            before = np.concatenate(([0], np.cumsum(kept)))[np.concatenate(([0], np.cumsum(lengths)))]
+            place = np.arange(len(hashes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            found = pa.StructArray.from_arrays([pa.array(place[kept].astype(np.int32)), pa.array(hashes[kept])], ["start", "hash"])
+            yield pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), found)
+
+    repeated.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    kept = arrow_udf(repeated, returnType="array<struct<start:int,hash:bigint>>")
+    places = durable(runs.select("doc", F.explode(kept("runs")).alias("place")).select("doc", "place.*"))
+    firsts = places.groupBy("hash").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts, many = durable(firsts), places.count() / 1000
+    frequent = F.broadcast(firsts.where(F.col("n") > many).select("hash", "first"))
+    few = places.join(frequent, "hash", "left_anti").join(firsts.where(F.col("n") <= many).select("hash", "first"), "hash")
+    return few.union(places.join(frequent, "hash").select(few.columns)).where(F.struct("doc", "start") != F.col("first")).select("doc", "start")
+
+
 def remove_repeated_passages(docs: DataFrame, run: int = RUN, least_words: int = 12) -> DataFrame:
     """Documents (doc_id, text) without the sentences of repeated runs.
 
@@ -122,10 +153,7 @@ def remove_repeated_passages(docs: DataFrame, run: int = RUN, least_words: int =
     """
     hashes = text_function("runs array<long>", lambda: lambda texts: [(run_hashes(t, run, least_words),) for t in texts])
     runs = durable(docs.select(row_key().alias("doc"), hashes(F.col("text"))["runs"].alias("runs")))
-    places = runs.select("doc", F.posexplode("runs").alias("start", "hash"))
-    repeated = places.groupBy("hash").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
-    later = places.join(repeated, "hash").where(F.struct("doc", "start") != F.col("first"))
-    starts = later.groupBy(F.col("doc").alias("of")).agg(F.collect_set("start").alias("starts"))
+    starts = later_places(runs).groupBy(F.col("doc").alias("of")).agg(F.collect_set("start").alias("starts"))
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, found in batches:
