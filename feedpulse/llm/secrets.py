@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-import string
 from collections.abc import Callable, Iterator
 from pydoc_data.topics import topics
 
@@ -65,8 +64,7 @@ def random_strings(n: int = 4_000) -> Iterator[str]:
 
 
 def ordinary_strings() -> Iterator[str]:
-    """Single characters repeated, and identifiers made of three words each, from the words of Python's own manual."""
-    yield from (c * 30 for c in string.ascii_letters + string.digits)
+    """Identifiers made of three words each, from the words of Python's own manual."""
     words = list(dict.fromkeys(re.findall("[A-Za-z]{3,}", " ".join(topics.values()))))
     for i, three in enumerate(zip(words, words[1:], words[2:])):
         yield ("".join(w.title() for w in three), "_".join(three).lower(), "".join(three).lower(), "_".join(three).upper())[i % 4]
@@ -127,9 +125,9 @@ class Scanner:
         return sorted(found)
 
     def is_random(self, text: str) -> bool:
-        """Judge the longest part, as paths and ruled lines are long without being random."""
+        """Judge the longest part, as paths and ruled lines are long without being random. So are a few characters repeated."""
         part = max(PARTS.split(text), key=len)
-        return len(part) >= LEAST_PART and self.random(part) - self.ordinary(part) >= self.margin * (len(part) - 1)
+        return len(part) >= LEAST_PART and 2 * len(set(part)) >= min(len(part), 16) and self.random(part) - self.ordinary(part) >= self.margin * (len(part) - 1)
 
 
 def listed(spans: list[tuple]) -> str:
