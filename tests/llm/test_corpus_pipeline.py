@@ -44,6 +44,17 @@ def test_texts_without_letters_go(spark, folder):
     assert kept(corpus_pipeline.known_language(spark, unlabelled, folder)) == want
 
 
+def test_a_missing_language_is_filled_in(spark, folder):
+    rows = [(i, prose(i), "en" if i % 2 else None, "a", 1, "f", "k", "p") for i in range(10)]
+    assert {r["lang"] for r in corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), folder).collect()} == {"en"}
+
+
+def test_a_mix_can_be_mixed_again(spark, folder):
+    docs = table(spark, [(i, prose(i)) for i in range(6)])
+    once = corpus_pipeline.training_order(spark, docs, folder)
+    assert corpus_pipeline.training_order(spark, once.dropDuplicates(["doc_id"]), folder).columns == once.columns
+
+
 def test_one_document_of_each_group_stays(spark, folder):
     """Copies, repeated rows, one id for two texts, and rows without an id."""
     rows = [(1, prose(1)), (2, prose(1)), (None, prose(1)), (3, prose(3)), (3, prose(3)), (4, prose(4)), (4, prose(1)), (None, prose(5)), (None, prose(6)), (None, prose(6)), (7, None), (8, "")]
