@@ -18,10 +18,11 @@ from feedpulse.sources.sinks import checkpoint_dir, durable
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: those without any letter."""
+    """Drop documents without a language, which have no letter, and fill in the language where none is stored."""
     model = language.train(docs, language.letter_pieces(jobs.tokenizer_file("piece_bpe_32k.model")))
-    found = language.language_of(model, spark)(F.col("text"))["lang_pred"]
-    return docs.where(~found.eqNullSafe("und"))
+    predict = language.language_of(model, spark).asNondeterministic()  # keeps Spark from scoring once for the filter and once more for the column
+    found = docs.select(F.struct("*").alias("doc"), predict(F.col("text"))["lang_pred"].alias("lang")).where("not lang <=> 'und'")
+    return found.select(*[F.coalesce("doc.lang", "lang").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +50,11 @@ def free_of_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def training_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mix in training order: a row for each use of a document, with its position and the words to take."""
+    """The mix in training order: a row for each use of a document, with its position and the words to take.
+
+    ``mix_position`` and ``mix_words`` of an earlier mix are replaced.
+    """
+    docs = docs.drop("mix_position", "mix_words")
     mixed = curriculum.mix(docs, jobs.rotating_schedules, share=1.5, columns=docs.columns)
     uses = mixed.select("doc_id", "row", F.explode("copies").alias("use")).select("doc_id", "row", "use.*")
     return curriculum.training_order(uses).select("row.*", F.col("position").alias("mix_position"), F.col("words").alias("mix_words"))
