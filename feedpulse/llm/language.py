@@ -27,6 +27,9 @@ from feedpulse.sources.sinks import durable
 LETTERS = regex.compile(r"\p{L}+")
 WORD_START = "▁"
 
+#: Multiplier of the rolling hash of a piece's letters.
+MIX = 0x9E3779B97F4A7C15
+
 #: A longer word is scored in parts of this length.
 LONGEST_WORD = 24
 
@@ -51,30 +54,35 @@ class Lattice:
 
     def __init__(self, pieces: list[str]):
         self.unknown, self.longest = len(pieces), max(map(len, pieces), default=1)
-        self.index = pd.Index([self._hash(np.array([[ord(c) for c in p]], np.uint64))[0] for p in pieces])
-
-    @staticmethod
-    def _hash(chars: np.ndarray) -> np.ndarray:
-        value = np.zeros(len(chars), np.uint64)
-        for column in chars.T:
-            value = value * np.uint64(0x9E3779B97F4A7C15) + column.astype(np.uint64) + np.uint64(1)
-        return value
+        begun: dict[int, int] = {}  # hash of each piece's beginnings -> the piece that ends there, or -1
+        for number, piece in enumerate(pieces):
+            value = 0
+            for c in piece:
+                value = (value * MIX + ord(c) + 1) % 2**64
+                begun.setdefault(value, -1)
+            begun[value] = number
+        self.index, self.piece = pd.Index(np.array(list(begun), np.uint64)), np.array([*begun.values(), -1])
 
     def spans(self, words: list[str]) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
-        """By end position: (start, rows, piece ids) of the pieces that end there."""
-        chars = np.array(words, dtype=f"U{max(map(len, words))}").view(np.uint32).reshape(len(words), -1)
+        """By end position: (start, rows, piece ids) of the pieces that end there, for words of one length.
+
+        From each start, only words that still follow the beginning of a piece are looked up again.
+        """
+        chars = np.array(words, dtype=f"U{max(map(len, words))}").view(np.uint32).reshape(len(words), -1).astype(np.uint64)
         width, found = chars.shape[1], [[] for _ in range(chars.shape[1] + 1)]
         for start in range(width):
-            value = np.zeros(len(words), np.uint64)
+            rows, value = np.arange(len(words)), np.zeros(len(words), np.uint64)
             for end in range(start + 1, min(start + self.longest, width) + 1):
-                column = chars[:, end - 1]
-                value = value * np.uint64(0x9E3779B97F4A7C15) + column.astype(np.uint64) + np.uint64(1)
-                ids = self.index.get_indexer(value)
+                value = value * np.uint64(MIX) + chars[rows, end - 1] + np.uint64(1)
+                at = self.index.get_indexer(value)
+                ids = self.piece[at]
                 if end == start + 1:
                     ids = np.where(ids < 0, self.unknown, ids)
-                rows = np.flatnonzero((ids >= 0) & (column > 0))
-                if len(rows):
-                    found[end].append((start, rows, ids[rows]))
+                if (whole := ids >= 0).any():
+                    found[end].append((start, rows[whole], ids[whole]))
+                rows, value = rows[at >= 0], value[at >= 0]
+                if not len(rows):
+                    break
         return found
 
 
