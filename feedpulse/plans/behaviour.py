@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions import columns as C
-from feedpulse.operators import audience, contacts, history, visits
+from feedpulse.operators import audience, contacts, history, lifecycle, visits
 from feedpulse.plans.reporting import HISTORY
 from feedpulse.sources import sinks, tables
 
@@ -82,3 +82,21 @@ def dominant_accounts(spark: SparkSession, data_dir: str, share: float = 0.05, f
     """Accounts that make up at least ``share`` of a 15-minute bucket or a day of either log."""
     logs = {"feed": _feed(spark, data_dir, first, last), "messages": _messages(spark, data_dir, first, last)}
     return audience.dominant_accounts(logs, share)
+
+
+def message_flow(spark: SparkSession, data_dir: str, first: dt.date = HISTORY[0], last: dt.date = HISTORY[1]) -> DataFrame:
+    """Messages between platforms, genders and ages, as sender and recipient had them at the time."""
+    messages = _messages(spark, data_dir, first, last)
+    periods = sinks.durable(history.attribute_history(_feed(spark, data_dir, first, last), messages))
+    return history.message_flow(messages, periods)
+
+
+def activation_funnel(spark: SparkSession, data_dir: str, first: dt.date = HISTORY[0], last: dt.date = HISTORY[1]) -> DataFrame:
+    """How many of each day's newcomers like a post and then write a message in their first week."""
+    return lifecycle.activation_funnel(_feed(spark, data_dir, first, last), _messages(spark, data_dir, first, last))
+
+
+def churn_scores(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2022, 12, 7), horizon: int = 7) -> DataFrame:
+    """How likely each recently active user is to stay away for the days after ``cutoff``."""
+    logs = [read(spark, data_dir).where(C.on_days("time", HISTORY[0], cutoff)) for read in (tables.read_feed, tables.read_messages)]
+    return lifecycle.churn_scores(logs, cutoff, horizon)

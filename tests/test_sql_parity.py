@@ -35,6 +35,8 @@ ODD_CASES = [
     "feed_return_after_message",
     "feed_sessions",
     "attribute_history",
+    "message_flow",
+    "activation_funnel",
     "contact_triangles",
     "dominant_accounts",
     "dimension_slices",
