@@ -70,7 +70,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to ``documents``; a new folder each time, so reruns don't meet."""
+    """Apply all stages to ``documents``; a new folder each time, so reruns don't meet.
+
+    The folders ``corpus-*`` stay, as the result is read from one of them; an
+    expiry rule of the checkpoint storage can remove old ones.
+    """
     docs = jobs.read(spark, folder, "documents")
     out = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4()}"
     for number, (_, stage) in enumerate(STAGES, 1):

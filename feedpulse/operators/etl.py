@@ -165,28 +165,80 @@ def user_daily_activity(feed: DataFrame, messages: DataFrame, day: dt.date, attr
 def slices_audit(feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date, load_delay: dt.timedelta) -> DataFrame:
     """What the load of each day missed because rows arrived after it.
 
-    One row per date and counter: ``complete`` sums the counter over all rows,
-    ``loaded`` over those inserted before the day's load, which runs
-    ``load_delay`` after the day begins. Days without rows give zeros.
+    One row per date and counter: ``complete`` sums the counter of
+    :func:`user_daily_activity` over all rows, ``loaded`` over those inserted
+    before the day's load, which runs ``load_delay`` after the day begins. Days
+    without rows give zeros. Each log is read once, and every step counts all
+    rows and those in time side by side.
     """
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    load_time = F.timestamp_seconds(F.unix_date(C.utc_date("time")).cast("long") * 86400 + int(load_delay.total_seconds()))
+    load_time = F.timestamp_seconds(F.unix_date("event_date").cast("long") * 86400 + int(load_delay.total_seconds()))
     in_time = F.col("inserted_at") < load_time
 
-    def sums(feed_rows: DataFrame, message_rows: DataFrame, name: str) -> DataFrame:
-        activity = user_daily_activity(feed_rows, message_rows, days)
-        totals = activity.groupBy("event_date").agg(*[F.sum(c).alias(c) for c in COUNTERS])
-        return totals.unpivot("event_date", list(COUNTERS), "counter", name)
+    def run_sums(**counters: tuple[Column, Column]) -> list[Column]:
+        """A struct per counter: its sum over the rows in time, and over all rows."""
+        return [F.struct(F.sum(loaded).alias("loaded"), F.sum(complete).alias("complete")).alias(name) for name, (loaded, complete) in counters.items()]
+
+    def action(name: str) -> tuple[Column, Column]:
+        found = F.col("action") == name
+        return (found & in_time).cast("long"), found.cast("long")
+
+    feed_sums = _one_day(feed, days).where("os is not null").groupBy("event_date").agg(*run_sums(views=action("view"), likes=action("like")))
+    message_sums = _message_totals(_one_day(messages, days).withColumn("in_time", in_time)).groupBy("event_date").agg(
+        *run_sums(**{name: (F.col(f"{name}_in_time"), F.col(name)) for name in COUNTERS if name not in ("views", "likes")})
+    )
+
+    def long(sums: DataFrame) -> DataFrame:
+        return sums.unpivot("event_date", [c for c in sums.columns if c != "event_date"], "counter", "sums").select("event_date", "counter", "sums.*")
 
     every = calendar(feed.sparkSession, first, last).select(
         F.col("date").alias("event_date"), F.explode(F.array(*[F.lit(c) for c in COUNTERS])).alias("counter")
     )
-    keys = ["event_date", "counter"]
-    loaded = sums(feed.where(in_time), messages.where(in_time), "loaded")
-    both = every.join(loaded, keys, "left").join(sums(feed, messages, "complete"), keys, "left").fillna(0, ["loaded", "complete"])
+    both = every.join(long(feed_sums).unionByName(long(message_sums)), ["event_date", "counter"], "left").fillna(0, ["loaded", "complete"])
     return both.withColumn("missing_share", 1 - C.ratio("loaded", "complete"))
 
 
+def _message_totals(messages: DataFrame) -> DataFrame:
+    """The four message counters per user and date, summed over the user's rows as a sender, from all rows and from those ``in_time``.
+
+    Received counters stand on each of a sender's attribute rows, so their sum
+    is the user's own count times the number of those rows.
+    """
+    attributes = ["os", "gender", "age"]
+    pairs = messages.groupBy("event_date", "user_id", "receiver_id", *attributes).agg(F.count("*").alias("n"), F.count_if("in_time").alias("early"))
+    known = F.col("receiver_id").isNotNull()
+    no_attributes = [F.lit(None).cast(messages.schema[a].dataType).alias(a) for a in attributes]
+    nobody = F.lit(None).cast("long")
+    to = [known.cast("long").alias("people"), (known & (F.col("early") > 0)).cast("long").alias("early_people")]
+    as_sender = F.struct(F.col("user_id").alias("who"), F.lit(True).alias("sent"), nobody.alias("other"), *attributes, *to)
+    as_receiver = F.struct(F.col("receiver_id").alias("who"), F.lit(False).alias("sent"), F.col("user_id").cast("long").alias("other"), *no_attributes, *to)
+    sides = pairs.select("event_date", "n", "early", F.explode(F.array(as_sender, as_receiver)).alias("side")).select("event_date", "n", "early", "side.*")
+    counted = ["n", "early", "people", "early_people"]
+    lines = (
+        sides.where((F.col("sent") & F.col("os").isNotNull()) | (~F.col("sent") & F.col("who").isNotNull()))
+        .groupBy("event_date", "who", "sent", "other", *attributes)
+        .agg(*[F.sum(c).alias(c) for c in counted])
+    )
+    sent, received, early = F.col("sent"), ~F.col("sent"), F.col("early") > 0
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(F.when(sent, F.col(column))), F.lit(0))
+
+    def got(column: str) -> Column:
+        return F.coalesce(F.sum(F.when(received, F.col(column))), F.lit(0))
+
+    return lines.groupBy("event_date", "who").agg(
+        total("n").alias("messages_sent"),
+        total("early").alias("messages_sent_in_time"),
+        total("people").alias("users_sent"),
+        total("early_people").alias("users_sent_in_time"),
+        (got("n") * F.count_if(sent)).alias("messages_received"),
+        (got("early") * F.count_if(sent & early)).alias("messages_received_in_time"),
+        (F.count_if(received) * F.count_if(sent)).alias("users_received"),
+        (F.count_if(received & early) * F.count_if(sent & early)).alias("users_received_in_time"),
+    )
+
+
 def dimension_slices(activity: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
     """Sum the six counters per date and value of each dimension.
 

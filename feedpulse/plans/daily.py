@@ -231,7 +231,8 @@ def daily_slices_backfill(
         for row in arrived:
             if row["event_date"] in done and row["at"] > done[row["event_date"]]:
                 del done[row["event_date"]]
-    newest = feed.select("inserted_at").unionByName(messages.select("inserted_at")).agg(F.max("inserted_at")).first()[0]
+    arrivals = [df.where(C.on_days("time", first, last)).select("inserted_at") for df in (feed, messages)]
+    newest = arrivals[0].unionByName(arrivals[1]).agg(F.max("inserted_at")).first()[0] or dt.datetime(1970, 1, 1)
     for start in range(0, len(days), chunk_days):
         chunk = days[start : start + chunk_days]
         if set(chunk) <= done.keys():

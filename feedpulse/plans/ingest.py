@@ -47,9 +47,13 @@ def message_ingest_validate(spark: SparkSession, data_dir: str, folder: str | No
 
 
 def _dedup(df: DataFrame, columns, declared: StructType, path: str) -> DataFrame:
-    """Each file holds one range of event times, so that later day filters skip the rest."""
+    """Each file holds one range of event times, so that later day filters skip the rest.
+
+    Many rows may share one time, as those of devices with an unset clock do;
+    the user then decides, so that they are spread over several files.
+    """
     rows = hygiene.deduplicate(df, columns).select(*declared.fieldNames())
-    rows.repartitionByRange("time").sortWithinPartitions("time").write.mode("overwrite").parquet(path)
+    rows.repartitionByRange("time", "user_id").sortWithinPartitions("time").write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(declared).parquet(path)
 
 
