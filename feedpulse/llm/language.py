@@ -10,9 +10,10 @@ maximisation).
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -124,6 +125,15 @@ def expected_counts(lattice: Lattice, words: list[str], times: np.ndarray, chanc
     return counts
 
 
+def sums_of_runs(values: np.ndarray, runs: Sequence[Sequence]) -> np.ndarray:
+    """Column sums of each run of rows; ``values`` has one row per member of the runs, in order."""
+    owners = np.repeat(np.arange(len(runs)), np.fromiter(map(len, runs), np.int64, len(runs)))
+    sums = np.zeros((len(runs), values.shape[1]))
+    for column in range(values.shape[1]):
+        sums[:, column] = np.bincount(owners, values[:, column], len(runs))
+    return sums
+
+
 @dataclass
 class LanguageModel:
     """Piece probabilities (piece, language), the last row for unknown letters."""
@@ -138,13 +148,12 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
-        parts = [(p, i) for i, w in enumerate(words) for p in word_parts(w)]
-        texts, scores = [p for p, _ in parts], np.zeros((len(words), len(self.languages)))
-        owners = np.array([i for _, i in parts], np.int64)
+        parts = [word_parts(w) for w in words]
+        texts = list(chain.from_iterable(parts))
+        scores = np.zeros((len(texts), len(self.languages)))
         for at in by_length(texts):
-            sums = forward(self.lattice.spans([texts[i] for i in at]), len(at), self.chances)[-1]
-            np.add.at(scores, owners[at], np.log(sums))
-        return scores
+            scores[at] = np.log(forward(self.lattice.spans([texts[i] for i in at]), len(at), self.chances)[-1])
+        return sums_of_runs(scores, parts)
 
 
 class Scorer:
@@ -160,13 +169,11 @@ class Scorer:
     def learn(self, chunks: list[str]) -> None:
         """Add the summed word scores, and the number of words, of each chunk."""
         runs = [LETTERS.findall(c) for c in chunks]
-        words = sorted({w for run in runs for w in run})
-        scores = dict(zip(words, self.model.word_scores(words))) if words else {}
-        fresh = np.zeros((len(chunks), self.table.shape[1]))
-        for i, run in enumerate(runs):
-            for word in run:
-                fresh[i, :-1] += scores[word]
-                fresh[i, -1] += 1
+        number: dict[str, int] = {}
+        at = np.array([number.setdefault(w, len(number)) for run in runs for w in run], np.int64)
+        scores = np.ones((len(number), self.table.shape[1]))  # the last column counts words
+        scores[:, :-1] = self.model.word_scores(list(number))
+        fresh = sums_of_runs(scores[at], runs)
         self.rows |= {c: len(self.table) + i for i, c in enumerate(chunks)}
         self.table = np.concatenate((self.table, fresh))
         self.chars += sum(map(len, chunks))
@@ -178,7 +185,8 @@ class Scorer:
             self.forget()
         if new := sorted(needed - self.rows.keys()):
             self.learn(new)
-        return [self.best(self.table[np.fromiter(map(self.rows.__getitem__, c), np.int64, len(c))].sum(axis=0)) for c in split]
+        at = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(split)), np.int64)
+        return [self.best(sums) for sums in sums_of_runs(self.table[at], split)]
 
     def best(self, sums: np.ndarray) -> tuple[str | None, float]:
         if not sums[-1]:
