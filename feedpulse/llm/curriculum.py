@@ -121,11 +121,11 @@ def mix(documents: DataFrame, schedules: Callable[[list], Mapping[str | None, Sc
         placed.withColumn("copies", F.when(F.col("target") > 0, copies).otherwise(F.array().cast("array<struct<position:double,words:bigint>>")))
         .select(
             "doc_id",
-            "source",
             "size",
             "source_size",
             "target",
             F.aggregate("copies", F.lit(0).cast("long"), lambda n, c: n + c["words"]).alias("taken"),
+            "source",
             F.get("copies", F.lit(0))["position"].alias("position"),
             "copies",
             "row",

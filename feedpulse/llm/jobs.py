@@ -1,7 +1,7 @@
 """The operators applied to the tables of a data folder, with production settings.
 
-Each job takes (spark, folder) and reads ``documents``, ``labels`` or
-``benchmark`` from it.
+Each job takes (spark, folder) and reads ``documents``, ``labels``,
+``benchmark`` or ``conversations`` from it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import contamination, curriculum, language, passages, phrases, quality, secrets, sharding, simhash, tokens, toxicity
+from feedpulse.llm import chat, contamination, curriculum, language, passages, phrases, quality, secrets, sharding, simhash, tokens, toxicity
 from feedpulse.sources.tables import table_path
 
 
@@ -85,6 +85,11 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", quality.quality(spark, quality.references(docs))(F.col("text")).alias("q")).select("doc_id", "q.*")
 
 
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """A training example for every assistant turn of every conversation."""
+    return chat.training_examples(read(spark, folder, "conversations"))
+
+
 def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much benchmark text every document holds; one word in twenty makes it contaminated."""
     hits = contamination.contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -31,9 +31,12 @@ WORD_START = "▁"
 #: Multiplier of the rolling hash of a piece's letters.
 MIX = 0x9E3779B97F4A7C15
 
-#: A longer word is scored in parts of this length.
+#: Training takes a longer word in parts of this length; scoring takes words whole.
 LONGEST_WORD = 24
 
+#: Letters after which the sums over a word's segmentations are scaled, as those of long words would vanish.
+SCALE_EVERY = 16
+
 #: Probability of a letter outside the vocabulary, the same in every language.
 UNKNOWN = 1e-7
 
@@ -67,23 +70,26 @@ class Lattice:
     def spans(self, words: list[str]) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
         """By end position: (start, rows, piece ids) of the pieces that end there, for words of one length.
 
-        From each start, only words that still follow the beginning of a piece are looked up again.
+        All starts are looked up at once for each length, and again only where they still follow the beginning of a piece.
         """
-        chars = np.array(words, dtype=f"U{max(map(len, words))}").view(np.uint32).reshape(len(words), -1).astype(np.uint64)
-        width, found = chars.shape[1], [[] for _ in range(chars.shape[1] + 1)]
-        for start in range(width):
-            rows, value = np.arange(len(words)), np.zeros(len(words), np.uint64)
-            for end in range(start + 1, min(start + self.longest, width) + 1):
-                value = value * np.uint64(MIX) + chars[rows, end - 1] + np.uint64(1)
-                at = self.index.get_indexer(value)
-                ids = self.piece[at]
-                if end == start + 1:
-                    ids = np.where(ids < 0, self.unknown, ids)
-                if (whole := ids >= 0).any():
-                    found[end].append((start, rows[whole], ids[whole]))
-                rows, value = rows[at >= 0], value[at >= 0]
-                if not len(rows):
-                    break
+        n, width = len(words), max(map(len, words))
+        chars = np.array(words, dtype=f"U{width}").view(np.uint32).reshape(n, width).T.ravel().astype(np.uint64)
+        places, value = np.arange(n * width), np.zeros(n * width, np.uint64)  # a place is start * n + row
+        found: list[list] = [[] for _ in range(width + 1)]
+        for length in range(1, min(self.longest, width) + 1):
+            inside = np.searchsorted(places, (width - length + 1) * n)
+            places, value = places[:inside], value[:inside]
+            value = value * np.uint64(MIX) + chars[places + (length - 1) * n] + np.uint64(1)
+            at = self.index.get_indexer(value)
+            ids = self.piece[at]
+            if length == 1:
+                ids = np.where(ids < 0, self.unknown, ids)
+            starts, rows = np.divmod(places[ids >= 0], n)
+            ids = ids[ids >= 0]
+            first = np.flatnonzero(np.diff(starts, prepend=-1)).tolist()
+            for a, b in zip(first, [*first[1:], len(starts)]):
+                found[starts[a] + length].append((int(starts[a]), rows[a:b], ids[a:b]))
+            places, value = places[at >= 0], value[at >= 0]
         return found
 
 
@@ -109,6 +115,25 @@ def forward(spans: list, n: int, chances: np.ndarray) -> np.ndarray:
     return sums
 
 
+def log_chances(spans: list, n: int, chances: np.ndarray, longest: int) -> np.ndarray:
+    """Logarithm of the sum over all segmentations of whole words of any length: (word, language).
+
+    No piece reaches back over ``longest`` letters, so only so many sums are kept.
+    """
+    sums = {0: np.ones((n, chances.shape[1]))}
+    logs = np.zeros((n, chances.shape[1]))
+    for end in range(1, len(spans)):
+        here = np.zeros_like(logs)
+        for start, rows, ids in spans[end]:
+            here[rows] += sums[start][rows] * chances[ids]
+        sums[end] = here
+        sums.pop(end - longest, None)
+        if end % SCALE_EVERY == 0:
+            logs += np.log(here)
+            sums = {at: s / here for at, s in sums.items()}
+    return logs + np.log(sums[len(spans) - 1])
+
+
 def expected_counts(lattice: Lattice, words: list[str], times: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """How often each piece is expected in ``words``, over all their segmentations."""
     counts = np.zeros(lattice.unknown + 1)
@@ -148,12 +173,11 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
-        parts = [word_parts(w) for w in words]
-        texts = list(chain.from_iterable(parts))
-        scores = np.zeros((len(texts), len(self.languages)))
-        for at in by_length(texts):
-            scores[at] = np.log(forward(self.lattice.spans([texts[i] for i in at]), len(at), self.chances)[-1])
-        return sums_of_runs(scores, parts)
+        marked = [WORD_START + w for w in words]
+        scores = np.zeros((len(words), len(self.languages)))
+        for at in by_length(marked):
+            scores[at] = log_chances(self.lattice.spans([marked[i] for i in at]), len(at), self.chances, self.lattice.longest)
+        return scores
 
 
 class Scorer:

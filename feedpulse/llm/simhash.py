@@ -83,6 +83,18 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
     return around.join(meeting, "near").where("node > v").select(F.col("node").alias("u"), "v").distinct()
 
 
+def join_uneven(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Inner join of stored ``rows`` with ``groups``, stored with one row per ``key`` and its number ``n`` of rows.
+
+    Groups of more than a thousandth of all rows, so fewer than a thousand,
+    are broadcast; no task has to take one whole.
+    """
+    many = rows.count() / 1000
+    large = F.broadcast(groups.where(F.col("n") > many).drop("n"))
+    others = rows.join(large, key, "left_anti").join(groups.where(F.col("n") <= many).drop("n"), key)
+    return others.unionByName(rows.join(large, key))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -94,9 +106,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_colum
     """
     read = text_function("print long", lambda: lambda texts: [(fingerprint(t, shingle),) for t in texts])
     marked = durable(docs.select(F.col(id_column).alias("doc_id"), read(F.col(text_column))["print"].alias("print")))
-    prints = durable(marked.groupBy("print").agg(F.min("doc_id").alias("first")))
+    prints = durable(marked.groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
     roots = connected_components(links(prints.select(F.col("print").alias("node"), "print"), radius))
-    linked = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("component", "print"))
-    names = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = linked.select("print", "root").join(names, "root").select("print", "component_id")
-    return marked.join(named, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    linked = durable(prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("component", "print")))
+    names = durable(linked.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n")))
+    named = durable(join_uneven(linked.select("print", F.col("n").alias("of_print"), "root"), names, "root").select("print", "component_id", F.col("of_print").alias("n")))
+    return join_uneven(marked, named, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
