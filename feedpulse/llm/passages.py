@@ -42,7 +42,7 @@ def sentences(text: str) -> list[tuple[int, int]]:
     spans = []
     for m in SENTENCE.finditer(text):
         start, end = m.span()
-        if end - start > 4 * LONG_SENTENCE and text.count(" ", start, end) >= LONG_SENTENCE:
+        if end - start > 2 * LONG_SENTENCE and text.count(" ", start, end) >= LONG_SENTENCE:
             length = 0
             for word in WORD.finditer(text, start, end):
                 length += 1
@@ -140,13 +140,14 @@ def later_places(runs: DataFrame) -> DataFrame:
     return few.union(places.join(frequent, "hash").select(few.columns)).where(F.struct("doc", "start") != F.col("first")).select("doc", "start")
 
 
-def remove_repeated_passages(docs: DataFrame, run: int = RUN, least_words: int = 12) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, run: int = RUN, least_words: int = WINDOW) -> DataFrame:
     """Documents (doc_id, text) without the sentences of repeated runs.
 
     Returns ``doc_id``, ``n_removed`` (sentences), ``removed`` (spans of code
     points in the old text) and the new ``text``. Repeated are ``run`` or more
     sentences with ``least_words`` words or more, and fewer sentences inside
-    ``WINDOW`` or more equal words. A null text stays null and loses nothing. There is one
+    ``WINDOW`` or more equal words. Shorter repeats, such as a stock phrase or
+    two, are left alone. A null text stays null and loses nothing. There is one
     row for each of ``docs``. Rows equal in id and text count as one document
     and each lose the same runs; rows without an id come last.
     Runs are compared by 64-bit hashes. Other columns are ignored.
