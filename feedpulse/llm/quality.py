@@ -10,6 +10,7 @@ comparison has a least length.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ SPACES = " \t\n\r\v\f"
 SYMBOLS = "#*$%&|<>"
 EDGES = re.compile(r"^\W+|\W+$")
 
-#: Kinds of characters by UTF-8 byte; what follows a character's first byte has no kind.
+#: Kinds of characters, first told by UTF-8 byte; what follows a character's first byte has no kind.
 KINDS = ("lower-case", "upper-case", "other letters", "digits", "white space", "punctuation", "symbols")
 COMMON_WORDS = 50
 
@@ -44,9 +45,20 @@ def kinds_by_byte() -> np.ndarray:
 BYTE_KINDS = kinds_by_byte()
 
 
-def kind_counts(data: bytes) -> np.ndarray:
-    counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
-    return np.bincount(BYTE_KINDS, counts, len(KINDS) + 1)[: len(KINDS)]
+#: Characters beyond ASCII that are no letters or digits, and their kinds by Unicode category; marks belong to letters.
+NO_LETTER = re.compile(r"[^\x00-\x7F\w]")
+CATEGORY_KINDS = {"Z": 4, "P": 5, "S": 6, "C": 6}
+
+
+def kind_counts(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    counts = np.bincount(BYTE_KINDS, np.bincount(data, minlength=256), len(KINDS) + 1)[: len(KINDS)]
+    if len(data) > len(text):
+        for c, n in Counter(NO_LETTER.findall(text)).items():
+            if kind := CATEGORY_KINDS.get(unicodedata.category(c)[0]):
+                counts[2] -= n
+                counts[kind] += n
+    return counts
 
 
 def distance(counts: np.ndarray, reference: np.ndarray) -> float:
@@ -92,9 +104,9 @@ def references(documents: DataFrame) -> list[Reference]:
             langs, at = batch["lang"].to_pylist(), 0
             for run in text_runs(v.as_py() for v in batch["text"]):
                 for text in run:
-                    lang, data = langs[at], text.encode("utf-8", "surrogatepass")
+                    lang = langs[at]
                     at += 1
-                    kinds[lang] = kinds.get(lang, 0) + kind_counts(data)
+                    kinds[lang] = kinds.get(lang, 0) + kind_counts(text)
                     words.setdefault(lang, Counter()).update(text.split())
                 for lang in [lang for lang, counts in words.items() if len(counts) > WORDS_AT_ONCE]:
                     yield flush(lang)
@@ -157,7 +169,7 @@ def quality(spark: SparkSession, known: list[Reference], kind_limit: float = 0.2
             failed = n < 50 or 100 * repeats > 50 * n
             kinds = words = None
             if known and n:
-                mine = kind_counts(text.encode("utf-8", "surrogatepass"))
+                mine = kind_counts(text)
                 here = np.bincount(np.fromiter(map(place.__getitem__, text.split()), np.int64), minlength=other + 1)
                 total = max(1, here.sum())
                 both = []
