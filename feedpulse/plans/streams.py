@@ -8,6 +8,8 @@ resumes from its saved offsets and state instead of starting over.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.sources import sinks, tables
@@ -80,16 +82,18 @@ def alert_stream_live(
     lateness: str = "1 hour",
     max_files_per_trigger: int | None = None,
     every: str | None = None,
+    start: dt.datetime = B.STREAM_START,
 ) -> DataFrame:
     """The alert stream with a live watermark: rows later than ``lateness``
     behind the newest event are dropped, verdicts are never revised.
 
-    There is no last day; events dated after their arrival are left out. With
+    Events before ``start`` are left out, as are those of unset clocks. There
+    is no last day; events dated after their arrival are left out too. With
     ``every`` (such as "15 minutes") the stream looks for new rows at that
     interval until it is stopped; without it, it ends with the stored input.
     """
     return _alert_stream(
-        spark, data_dir, "alert_stream_live", lateness, max_files_per_trigger, end=None, available_now=every is None, processing_time=every
+        spark, data_dir, "alert_stream_live", lateness, max_files_per_trigger, end=None, start=start, available_now=every is None, processing_time=every
     )
 
 

@@ -54,6 +54,7 @@ def run_alert_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     end: dt.datetime | None = B.STREAM_END,
+    start: dt.datetime = B.STREAM_START,
     on_alerts: Callable[[DataFrame, DataFrame, int], None] | None = None,
 ):
     """Start the alert stream; returns the streaming query.
@@ -83,6 +84,7 @@ def run_alert_stream(
         available_now=available_now,
         processing_time=processing_time,
         end=end,
+        start=start,
     )
 
 

@@ -120,12 +120,13 @@ def run_bucket_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     end: dt.datetime | None = STREAM_END,
+    start: dt.datetime = STREAM_START,
 ):
     """Start the bucket stream writing to ``table``; returns the query.
 
     ``on_buckets(buckets, batch_id)`` runs after each batch's buckets are
     stored (the alert stream judges them there). With ``available_now`` the
-    query processes what is available and stops. ``end`` is as in
+    query processes what is available and stops. ``start`` and ``end`` are as in
     :func:`user_buckets`.
     """
 
@@ -135,7 +136,7 @@ def run_bucket_stream(
         if on_buckets is not None:
             on_buckets(read_batch(per_user.sparkSession, table, batch_id), batch_id)
 
-    writer = user_buckets(feed, messages, end=end, lateness=lateness).writeStream.outputMode("append").foreachBatch(each_batch)
+    writer = user_buckets(feed, messages, start, end, lateness).writeStream.outputMode("append").foreachBatch(each_batch)
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -83,11 +83,11 @@ def test_report_outbox_holds_one_message_per_run(spark, logs, scratch_dir):
     assert spark.read.parquet(charts).where("chart = 'feed'").count() == 4 * 2
 
 
-def test_alert_outbox_is_replaced_on_rerun(spark, sf0001, scratch_dir):
+def test_alert_outbox_is_replaced_on_rerun(spark, sf001, scratch_dir):
     outbox = f"{scratch_dir}/alerts"
-    a = alerting.alert_run(spark, sf0001, outbox=outbox, charts=f"{scratch_dir}/charts").count()
-    b = alerting.alert_run(spark, sf0001, outbox=outbox, charts=f"{scratch_dir}/charts").count()
-    assert a == b == spark.read.parquet(outbox).count()
+    a = alerting.alert_run(spark, sf001, outbox=outbox, charts=f"{scratch_dir}/charts").count()
+    b = alerting.alert_run(spark, sf001, outbox=outbox, charts=f"{scratch_dir}/charts").count()
+    assert 0 < a == b == spark.read.parquet(outbox).count()
 
 
 def test_validation_splits_every_row_once(spark, odd, scratch_dir):
