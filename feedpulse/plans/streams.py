@@ -20,7 +20,7 @@ from feedpulse.streaming import incidents as I
 # Version of the stateful plan. Saved state only fits the plan that wrote it,
 # so a change to the streaming aggregation gets a new tag and with it a new
 # sink and checkpoint instead of resuming from incompatible state.
-PLAN_VERSION = "v4"
+PLAN_VERSION = "v5"
 
 
 def _streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:

@@ -1,12 +1,12 @@
 """The six 15-minute metrics maintained continuously from both logs.
 
 Both logs are read as streams, tagged with their source and unioned. One
-stateful aggregation keyed by (15-minute window, log, user) holds the open
-buckets; the watermark closes a bucket and emits all of its per-user rows in
-one micro-batch (they share the window end), so ``foreachBatch`` can finish
-the distinct-user counts and totals per bucket with a plain batch aggregate.
-State is per user per open bucket, never per event, and a hot account is one
-row per bucket.
+stateful aggregation keyed by (15-minute window, log, part of the users) holds
+the open buckets; the watermark closes a bucket and emits all of its parts in
+one micro-batch (they share the window end), so ``foreachBatch`` can add them
+up per bucket with a plain batch aggregate. State is the counters of each part
+and the ids of its users, eight bytes for each user of an open bucket; a hot
+account is one id, however many rows it has.
 
 Each micro-batch writes its buckets to the partition ``batch=<id>`` of the
 bucket table with overwrite, so a batch replayed after a restart replaces
@@ -37,6 +37,9 @@ BUCKETS = StructType(
     ]
 )
 
+#: Parts into which a hash deals the users of a bucket, so that a busy bucket is shared by many tasks.
+USER_PARTS = 64
+
 STREAM_START = dt.datetime(2022, 10, 24, tzinfo=C.UTC)
 STREAM_END = dt.datetime(2022, 12, 15, tzinfo=C.UTC)
 
@@ -49,9 +52,9 @@ def user_buckets(
     lateness: str = "0 seconds",
     bucket: str = "15 minutes",
 ) -> DataFrame:
-    """Streaming per-(bucket, log, user) counts, emitted when the bucket closes.
+    """Streaming counts per bucket, log and part of the users, emitted when the bucket closes.
 
-    The log is a boolean (``is_feed``) to keep each state row small.
+    Every user is in one part of a bucket, so the parts' ``users`` add up.
 
     Rows with ``time`` outside ``[start, end)`` are dropped before the
     watermark, so unset or far-future clocks never move event time; without an
@@ -76,27 +79,30 @@ def user_buckets(
         F.lit(0).cast("long").alias("is_like"),
     )
     events = f.unionByName(m)
-    return events.groupBy(F.window("time", bucket).alias("window"), "is_feed", "user_id").agg(
+    part = F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTS)).cast("int").alias("part")
+    counts = events.groupBy(F.window("time", bucket).alias("window"), "is_feed", part).agg(
+        F.collect_set("user_id").alias("ids"),
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.coalesce(F.col("is_view"), F.lit(0))).alias("views"),
         F.sum(F.coalesce(F.col("is_like"), F.lit(0))).alias("likes"),
     )
+    return counts.select("window", "is_feed", F.size("ids").cast("long").alias("users"), "rows", "views", "likes")
 
 
-def close_buckets(per_user: DataFrame) -> DataFrame:
-    """Bucket metrics from one micro-batch of closed per-user rows.
+def close_buckets(parts: DataFrame) -> DataFrame:
+    """Bucket metrics from one micro-batch of closed parts.
 
     Keeps the buckets present in both logs, as the batch metrics do.
     """
     is_feed = F.col("is_feed")
-    agg = per_user.groupBy(F.col("window.start").alias("ts")).agg(
-        F.count_if(is_feed).alias("feed_users"),
+    agg = parts.groupBy(F.col("window.start").alias("ts")).agg(
+        F.sum(F.when(is_feed, F.col("users"))).alias("feed_users"),
         F.sum(F.when(is_feed, F.col("views"))).alias("views"),
         F.sum(F.when(is_feed, F.col("likes"))).alias("likes"),
-        F.count_if(~is_feed).alias("message_users"),
+        F.sum(F.when(~is_feed, F.col("users"))).alias("message_users"),
         F.sum(F.when(~is_feed, F.col("rows"))).alias("messages"),
     )
-    both = agg.where((F.col("feed_users") > 0) & (F.col("message_users") > 0))
+    both = agg.where(F.col("feed_users").isNotNull() & F.col("message_users").isNotNull())
     return both.withColumn("ctr", C.ratio("likes", "views")).select(*BUCKETS.fieldNames())
 
 
@@ -130,11 +136,11 @@ def run_bucket_stream(
     :func:`user_buckets`.
     """
 
-    def each_batch(per_user: DataFrame, batch_id: int) -> None:
-        buckets = close_buckets(per_user)
+    def each_batch(parts: DataFrame, batch_id: int) -> None:
+        buckets = close_buckets(parts)
         write_batch(buckets, table, batch_id)
         if on_buckets is not None:
-            on_buckets(read_batch(per_user.sparkSession, table, batch_id), batch_id)
+            on_buckets(read_batch(parts.sparkSession, table, batch_id), batch_id)
 
     writer = user_buckets(feed, messages, start, end, lateness).writeStream.outputMode("append").foreachBatch(each_batch)
     writer = writer.option("checkpointLocation", checkpoint)

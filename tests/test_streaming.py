@@ -108,6 +108,21 @@ def test_a_log_that_is_behind_keeps_its_buckets(spark, scratch_dir):
     assert {(r["views"], r["messages"]) for r in closed.collect()} == {(4, 4)}
 
 
+def test_state_of_a_bucket_does_not_grow_by_a_row_for_each_user(spark, scratch_dir):
+    """Made-up logs: 1,000 users in each of two buckets, each acting twice."""
+    start = dt.datetime(2022, 12, 8)
+    rows = spark.range(4000).selectExpr("id % 1000 as user_id", f"timestamp'{start}' + make_dt_interval(0, 0, 15 * int(id div 2000)) as time", "'view' as action", "'iOS' as os", "1 as gender", "20 as age", "1 as exp_group")
+    rows = rows.withColumn("inserted_at", F.col("time"))
+    rows.coalesce(1).write.parquet(f"{scratch_dir}/feed/part=0")
+    rows.selectExpr("user_id", "2L as receiver_id", "time", "os", "gender", "age", "inserted_at").coalesce(1).write.parquet(f"{scratch_dir}/messages/part=0")
+    query = B.run_bucket_stream(*streams(spark, scratch_dir), f"{scratch_dir}/buckets", f"{scratch_dir}/ck")
+    query.awaitTermination()
+    closed = B.read_buckets(spark, f"{scratch_dir}/buckets").collect()
+    assert [(r["feed_users"], r["views"], r["message_users"], r["messages"]) for r in closed] == [(1000, 2000, 1000, 2000)]
+    most = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
+    assert 0 < most <= 2 * 2 * B.USER_PARTS
+
+
 def test_alerts_of_many_batches_equal_one_check_of_their_buckets(spark, sf0001, scratch_dir):
     src = f"{scratch_dir}/src"
     split(spark, f"{sf0001}/feed_actions.parquet", f"{src}/feed", 5)
