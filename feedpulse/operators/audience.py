@@ -133,18 +133,25 @@ def active_users(daily: DataFrame, ranges: Sequence[tuple[dt.date, dt.date]]) ->
     return merged.agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))
 
 
-def dominant_accounts(logs: Mapping[str, DataFrame], share: float) -> DataFrame:
+def dominant_accounts(logs: Mapping[str, DataFrame], share: float, slots: int = 64) -> DataFrame:
     """Accounts that hold at least ``share`` of the rows of a 15-minute bucket or a UTC day.
 
-    Counts are exact. Each log is read once and reduced to one row per bucket
-    and account before anything is shuffled; days add up these rows.
+    Counts are exact. A hash deals the accounts to ``slots``, and the rows of
+    each bucket and slot are counted first. An account with a large share lies
+    in a slot with at least that share, so accounts are counted one by one in
+    such slots alone. Each log is read twice; what is shuffled and kept in
+    memory grows with the number of buckets, hardly with that of the accounts.
     """
-    counted = [rows.groupBy(F.lit(log).alias("log"), C.bucket_start("time").alias("start"), "user_id").agg(F.count(F.lit(1)).alias("n")) for log, rows in logs.items()]
-    periods = F.array(
-        F.struct(F.lit("bucket").alias("period"), F.col("start")), F.struct(F.lit("day").alias("period"), C.bucket_start("start", 86400).alias("start"))
+    slot = F.pmod(F.xxhash64("user_id"), F.lit(slots)).cast("int").alias("slot")
+    rows = reduce(DataFrame.unionByName, [r.select(F.lit(log).alias("log"), C.bucket_start("time").alias("bucket"), slot, "user_id") for log, r in logs.items()])
+    periods = F.explode(
+        F.array(F.struct(F.lit("bucket").alias("period"), F.col("bucket").alias("start")), F.struct(F.lit("day").alias("period"), C.bucket_start("bucket", 86400).alias("start")))
     )
-    each = reduce(DataFrame.unionByName, counted).select("log", "user_id", "n", F.explode(periods).alias("p")).select("log", "p.*", "user_id", "n")
-    accounts = each.groupBy("log", "period", "start", "user_id").agg(F.sum("n").alias("account_rows"))
-    totals = each.groupBy("log", "period", "start").agg(F.sum("n").alias("total_rows"))
-    shares = accounts.join(totals, ["log", "period", "start"]).withColumn("share", C.ratio("account_rows", "total_rows"))
-    return shares.where(F.col("share") >= share).select("log", "period", "start", "user_id", "total_rows", "account_rows", "share")
+    key = ["log", "period", "start"]
+    counted = rows.groupBy("log", "bucket", "slot").agg(F.count(F.lit(1)).alias("n"))
+    by_slot = counted.select("log", periods.alias("p"), "slot", "n").groupBy("log", "p.period", "p.start", "slot").agg(F.sum("n").alias("slot_rows"))
+    large = by_slot.withColumn("total_rows", F.sum("slot_rows").over(Window.partitionBy(*key))).where(C.ratio("slot_rows", "total_rows") >= share).drop("slot_rows")
+    each = rows.select("log", periods.alias("p"), "slot", "user_id").select("log", "p.*", "slot", "user_id")
+    accounts = each.join(F.broadcast(large), [*key, "slot"]).groupBy(*key, "user_id", "total_rows").agg(F.count(F.lit(1)).alias("account_rows"))
+    shares = accounts.withColumn("share", C.ratio("account_rows", "total_rows"))
+    return shares.where(F.col("share") >= share).select(*key, "user_id", "total_rows", "account_rows", "share")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -127,3 +129,19 @@ def test_accounts_just_above_and_below_the_share(spark):
     found = audience.dominant_accounts({"feed": feed(spark, rows)}, 0.05)
     assert sorted((r["period"], r["user_id"], r["total_rows"], r["account_rows"]) for r in found.collect()) == [("bucket", 1, 100, 5), ("day", 1, 100, 5)]
     assert audience.dominant_accounts({"feed": feed(spark, rows)}, 0.051).where(F.col("user_id") == 1).count() == 0
+
+
+def test_accounts_are_counted_only_where_rows_pile_up(spark, capsys):
+    pick = random.Random(5)
+    rows = [(pick.choice([1, 2, *range(3, 900)] + [1] * 90 + [2] * 50), at(DAY) + dt.timedelta(minutes=pick.randrange(60)), "view", "iOS", 1, 20) for _ in range(3000)]
+    expected = set()
+    for period, minutes in (("bucket", 15), ("day", 1440)):
+        start = [r[1] - dt.timedelta(minutes=(r[1].hour * 60 + r[1].minute) % minutes) for r in rows]
+        totals, accounts = Counter(start), Counter(zip(start, (r[0] for r in rows)))
+        expected |= {(period, s.replace(tzinfo=None), user, totals[s], n) for (s, user), n in accounts.items() if n / totals[s] >= 0.05}
+    found = audience.dominant_accounts({"feed": feed(spark, rows)}, 0.05)
+    assert {tuple(r)[1:6] for r in found.collect()} == expected
+    capsys.readouterr()
+    audience.dominant_accounts({"feed": feed(spark, rows)}, 0.05).explain()
+    by_account = re.findall(r"keys=\[([^\]]*user_id[^\]]*)\]", capsys.readouterr().out)
+    assert by_account and all("total_rows" in keys for keys in by_account)
