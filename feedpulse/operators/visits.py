@@ -15,17 +15,26 @@ def feed_sessions(feed: DataFrame, gap: int = HALF_HOUR) -> DataFrame:
     """One row per visit: a user's rows each at most ``gap`` after the one before, on one UTC date.
 
     Users are handled by the day, so an account that never pauses is spread
-    over as many tasks as it has days. The log is shuffled once.
+    over as many tasks as it has days. The log is shuffled and sorted once:
+    each row that begins a visit knows what the day held before it, and the
+    next such row tells where the visit ended and what it added.
     """
-    day = Window.partitionBy("user_id", "date").orderBy("at")
-    rows = feed.select("user_id", C.utc_date("time").alias("date"), F.unix_micros("time").alias("at"), "time", "action")
-    begins = F.coalesce(F.col("at") - F.lag("at").over(day) > gap, F.lit(True))
-    numbered = rows.withColumn("begins", begins).withColumn("session", F.count_if("begins").over(day))
-    sessions = numbered.groupBy("user_id", "date", "session").agg(
-        F.min("time").alias("session_start"), F.max("time").alias("session_end"), C.count_action("view").alias("views"), C.count_action("like").alias("likes")
+    day = Window.partitionBy("user_id", "date").orderBy("time")
+    before, whole = (day.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    rows = feed.select("user_id", C.utc_date("time").alias("date"), "time", "action")
+    known = rows.withColumn("ended", F.lag("time").over(day)).withColumn("day_ended", F.max("time").over(whole))
+    kinds = {"views": "view", "likes": "like"}
+    for name, action in kinds.items():
+        known = known.withColumn(f"{name}_before", C.count_action(action).over(before)).withColumn(f"{name}_of_day", C.count_action(action).over(whole))
+    begins = F.coalesce(F.unix_micros("time") - F.unix_micros("ended") > gap, F.lit(True))
+    visits = known.where(begins).select(
+        "user_id",
+        F.col("time").alias("session_start"),
+        F.coalesce(F.lead("ended").over(day), "day_ended").alias("session_end"),
+        *[(F.coalesce(F.lead(f"{name}_before").over(day), f"{name}_of_day") - F.col(f"{name}_before")).alias(name) for name in kinds],
     )
     seconds = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1e6)
-    return sessions.select("user_id", "session_start", "session_end", seconds.alias("duration_seconds"), "views", "likes")
+    return visits.select("user_id", "session_start", "session_end", seconds.alias("duration_seconds"), "views", "likes")
 
 
 def feed_return_after_message(feed: DataFrame, messages: DataFrame, reach: int = HALF_HOUR) -> DataFrame:

@@ -43,6 +43,23 @@ def test_visits_end_after_a_pause_and_at_midnight(spark):
     assert [(r[0].hour, r[0].minute, r[2], r[3], r[4]) for r in found] == [(9, 0, 1800.0, 2, 1), (10, 0, 0.0, 0, 0), (23, 50, 0.0, 1, 0), (0, 5, 0.0, 1, 0)]
 
 
+def test_visits_of_random_rows_take_one_shuffle_and_no_grouping(spark, capsys):
+    pick = random.Random(4)
+    rows = [(pick.randint(1, 3), at(DAY) + dt.timedelta(minutes=pick.randrange(2880)), pick.choice(["view", "like", "View"]), "iOS", 1, 20) for _ in range(300)]
+    expected, last = [], None
+    for user, time, action, *_ in sorted(rows):
+        if last is None or last[0] != user or last[1].date() != time.date() or time - last[1] > dt.timedelta(minutes=30):
+            expected.append([user, time.replace(tzinfo=None), None, 0, 0])
+        expected[-1][2:] = [time.replace(tzinfo=None), expected[-1][3] + (action == "view"), expected[-1][4] + (action == "like")]
+        last = user, time
+    found = visits.feed_sessions(feed(spark, rows))
+    assert sorted([r[0], r[1], r[2], r[4], r[5]] for r in found.collect()) == expected
+    capsys.readouterr()
+    visits.feed_sessions(feed(spark, rows)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1 and "Aggregate" not in plan
+
+
 def test_returns_count_rows_up_to_exactly_half_an_hour_away(spark):
     pick, minutes = random.Random(1), range(0, 600)
     seen = [(pick.randint(1, 3), at(DAY, 8) + dt.timedelta(minutes=pick.choice(minutes)), "view", "iOS", 1, 20) for _ in range(150)]
